@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlens.operators import approx, forecast, market, series
 from barlens.plans.charts import BUCKET_ORDER_SQL, BUCKET_SQL
-from barlens.plans.common import DATE_SQL, YEAR_SQL, round_sql
+from barlens.plans.common import DATE_SQL, YEAR_SQL, chart_defaults, default_target, round_sql
+from barlens.schema import BAR_SCHEMA
+from barlens.session import new_output_dir
+from barlens.sources.files import export_csv, export_report, read_csv_export
+from barlens.sources.serving import ServingTarget, publish_overwrite, read_serving
 from barlens.sources.tables import read_bars
 
 
@@ -165,3 +170,39 @@ def close_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def close_forecast_all_tickers(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """The carried-forward close forecast for every ticker at once."""
     return forecast.close_forecast(read_bars(spark, root), None, days)
+
+
+def forecast_close_prices(spark: SparkSession, root: str, ticker: str | None = None, days: int = 30,
+                          target: ServingTarget | None = None, report_path: str | None = None) -> DataFrame:
+    """One ticker's carried-forward close forecast, published with a text report.
+
+    Publishes to ``<ticker in lower case>_predicted_prices`` and writes a
+    report headed ``Ticker | Date | Predicted_Close``; writes nothing when
+    the ticker has no training rows. Without ``ticker`` the busiest one is
+    used. Returns the forecast ordered by date.
+    """
+    bars = read_bars(spark, root)
+    if ticker is None:
+        ticker, _ = chart_defaults(bars)
+    result = forecast.close_forecast(bars, ticker, days).orderBy("date").persist()
+    if result.isEmpty():
+        result.unpersist()
+        return result
+    target = default_target(spark, target)
+    name = f"{ticker.lower()}_predicted_prices"
+    publish_overwrite(result, target, name)
+    report = result.select("ticker", F.col("date").cast("string"), F.col("predicted_close").cast("string"))
+    export_report(report, report_path or new_output_dir(spark, "forecast_report"), ["Ticker", "Date", "Predicted_Close"])
+    return read_serving(spark, target, name).orderBy("date")
+
+
+def export_bars_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The bar table as CSV files with a header; returns the files read back."""
+    path = path or new_output_dir(spark, "bars_csv")
+    export_csv(read_bars(spark, root), path)
+    return read_csv_export(spark, path, BAR_SCHEMA)
+
+
+EXPORT_BARS_CSV_SQL = """
+SELECT * FROM stock_bars
+"""
