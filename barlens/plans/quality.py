@@ -106,5 +106,5 @@ ORDER BY ticker, date, volume DESC NULLS LAST,
   CASE WHEN isnan(open) THEN NULL ELSE open END DESC NULLS LAST,
   CASE WHEN isnan(high) THEN NULL ELSE high END DESC NULLS LAST,
   CASE WHEN isnan(low) THEN NULL ELSE low END DESC NULLS LAST,
-  time DESC NULLS LAST, organ_name DESC NULLS LAST, icb_name2 DESC NULLS LAST
+  {", ".join(f"{c} DESC NULLS LAST" for c in BAR_COLUMNS)}
 """
