@@ -30,12 +30,14 @@ def _col(c: str | Column) -> Column:
 
 
 def trading_date(time: str | Column = "time") -> Column:
-    """The day a ``time`` string starts with; null when null or malformed."""
+    """The day a ``time`` string starts with; null when null or malformed.
+
+    The pattern fixes the ``yyyy-MM-dd`` shape, so a plain cast of the
+    first ten characters (null for impossible days such as 02-30) gives
+    the date; it is several times cheaper than a pattern-driven parser.
+    """
     t = _col(time)
-    return F.when(
-        t.rlike(TRADING_TIME_PATTERN),
-        F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"),
-    )
+    return F.when(t.rlike(TRADING_TIME_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def strict_date(time: str | Column = "time") -> Column:

@@ -1,9 +1,13 @@
 """Data quality of the raw bar table: repeated keys, defects, quarantine, dedupe.
 
 Row identity compares all sixteen columns with nulls equal and NaN equal to
-NaN, which is what grouping on the columns does. Each operator first groups
-identical rows (a partial aggregate that collapses exact repeats on the map
-side), then works on distinct rows with their multiplicity.
+NaN. Rather than grouping on the sixteen (mostly long text) columns, whose
+shuffle would carry every row's full width, identical rows are grouped on
+a fingerprint: two independent hashes of the normalized columns (xxHash64
+and Murmur3, 96 bits) plus a bit mask of the null columns, which keeps a
+null apart from any value. Two different rows of the same ticker collide
+with probability about 2^-96. The first aggregate collapses exact repeats
+on the map side and shuffles only keys, fingerprints and counts.
 """
 
 from __future__ import annotations
@@ -19,10 +23,23 @@ from barlens.schema import BAR_COLUMNS, PRICE_COLUMNS
 DEFECTS = ["bad_time", "missing_price", "zero_price", "high_below_low"]
 
 
-def distinct_rows(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct rows with their multiplicity in ``n``."""
+def row_fingerprint(bars: DataFrame, columns: list[str] | None = None) -> list[F.Column]:
+    """Columns ``_h1``, ``_h2``, ``_nulls`` identifying a row's values.
+
+    Doubles are normalized first (NaN to one NaN, -0.0 to 0.0) so that
+    equal values hash alike; hashes skip nulls, so the null mask records
+    where they were.
+    """
     cols = columns or [c for c in BAR_COLUMNS if c in bars.columns]
-    return bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    types = dict(bars.dtypes)
+    norm = [
+        F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.col(c) + F.lit(0.0)) if types[c] == "double" else F.col(c)
+        for c in cols
+    ]
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols):
+        mask = mask.bitwiseOR(F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return [F.xxhash64(*norm).alias("_h1"), F.hash(*norm).alias("_h2"), mask.alias("_nulls")]
 
 
 def bar_key_duplicates(bars: DataFrame) -> DataFrame:
@@ -30,10 +47,14 @@ def bar_key_duplicates(bars: DataFrame) -> DataFrame:
 
     ``n_distinct = 1`` means the key holds exact repeats only.
     """
-    rows = distinct_rows(bars.where(trading_date("time").isNotNull()))
-    keyed = rows.withColumn("date", trading_date("time"))
+    keyed = bars.select("ticker", trading_date("time").alias("date"), *row_fingerprint(bars))
+    rows = (
+        keyed.where(F.col("date").isNotNull())
+        .groupBy("ticker", "date", "_h1", "_h2", "_nulls")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        keyed.groupBy("ticker", "date")
+        rows.groupBy("ticker", "date")
         .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         .where(F.col("n_rows") > 1)
     )
@@ -51,22 +72,29 @@ def _high_below_low() -> F.Column:
 
 
 def bar_quality_report(bars: DataFrame) -> DataFrame:
-    """Per ticker counts of each kind of defective bar; repeats count each time."""
-    rows = distinct_rows(bars)
-    n = F.col("n")
-
-    def count_where(cond) -> F.Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("bigint")
+    """Per ticker counts of each kind of defective bar; repeats count each time.
 
+    Defects are flags of a row's values, so identical rows share them: the
+    first aggregate keeps one set of flags per distinct row with its count.
+    """
+    flags = {
+        "bad_time": trading_date("time").isNull(),
+        "missing_price": _missing_price(),
+        "missing_volume": F.col("volume").isNull(),
+        "zero_close": F.coalesce(F.col("close") == 0, F.lit(False)),
+        "high_below_low": _high_below_low(),
+        "no_industry": F.col("icb_name2").isNull(),
+    }
+    tagged = bars.select("ticker", *row_fingerprint(bars), *[c.cast("int").alias(k) for k, c in flags.items()])
+    rows = tagged.groupBy("ticker", "_h1", "_h2", "_nulls").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(k).alias(k) for k in flags]
+    )
+    n = F.col("n")
     return rows.groupBy("ticker").agg(
         F.sum(n).alias("n_rows"),
-        count_where(trading_date("time").isNull()).alias("bad_time"),
-        count_where(_missing_price()).alias("missing_price"),
-        count_where(F.col("volume").isNull()).alias("missing_volume"),
-        count_where(F.col("close") == 0).alias("zero_close"),
-        count_where(_high_below_low()).alias("high_below_low"),
+        *[F.sum(F.col(k) * n).cast("bigint").alias(k) for k in ("bad_time", "missing_price", "missing_volume", "zero_close", "high_below_low")],
         (F.sum(n) - F.count(F.lit(1))).alias("repeated"),
-        count_where(F.col("icb_name2").isNull()).alias("no_industry"),
+        F.sum(F.col("no_industry") * n).cast("bigint").alias("no_industry"),
     )
 
 
