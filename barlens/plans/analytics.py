@@ -192,7 +192,10 @@ def forecast_close_prices(spark: SparkSession, root: str, ticker: str | None = N
     name = f"{ticker.lower()}_predicted_prices"
     publish_overwrite(result, target, name)
     report = result.select("ticker", F.col("date").cast("string"), F.col("predicted_close").cast("string"))
-    export_report(report, report_path or new_output_dir(spark, "forecast_report"), ["Ticker", "Date", "Predicted_Close"])
+    # One ticker's report has exactly ``days`` lines, so one file is safe.
+    export_report(
+        report, report_path or new_output_dir(spark, "forecast_report"), ["Ticker", "Date", "Predicted_Close"], single_file=True
+    )
     return read_serving(spark, target, name).orderBy("date")
 
 
