@@ -12,7 +12,7 @@ from barlens.schema import BAR_SCHEMA
 from barlens.session import new_output_dir
 from barlens.sources.files import export_csv, export_report, read_csv_export
 from barlens.sources.serving import ServingTarget, publish_overwrite, read_serving
-from barlens.sources.tables import read_bars
+from barlens.sources.tables import read_bars, spread
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +202,7 @@ def forecast_close_prices(spark: SparkSession, root: str, ticker: str | None = N
 def export_bars_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The bar table as CSV files with a header; returns the files read back."""
     path = path or new_output_dir(spark, "bars_csv")
-    export_csv(read_bars(spark, root), path)
+    export_csv(spread(read_bars(spark, root)), path)
     return read_csv_export(spark, path, BAR_SCHEMA)
 
 

@@ -34,3 +34,16 @@ def read_industries(spark: SparkSession, root: str, name: str = "industry_info")
 def read_daily_quotes(spark: SparkSession, root: str, name: str = "daily_quotes") -> DataFrame:
     """Increment records in table form: one row per record with its file and landing time."""
     return spark.read.parquet(_path(root, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a freshly read table over the cluster when it has fewer splits than cores.
+
+    For jobs that serialize every row to text (exports, array files). A
+    large table already has many splits and is left alone; a small one
+    (say a single Parquet row group) would otherwise be serialized, and
+    later re-read, by one task. Call it on a scan: on a plan with shuffles
+    the partition count is only known after running them.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
