@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from barlens.schema import BAR_SCHEMA, INDUSTRY_SCHEMA, LISTING_SCHEMA, QUOTE_SCHEMA
 
@@ -47,3 +48,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def read_ticker_histories(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    """Per-ticker history folders (``<root>/ticker=<T>/...``) as one tagged table.
+
+    One scan of every folder: partition discovery supplies ``ticker`` from
+    the folder name, so no per-ticker loop is needed. JSON files are read
+    as JSON Lines with the declared quote schema.
+    """
+    history = T.StructType([f for f in QUOTE_SCHEMA.fields if f.name != "ticker"])
+    tagged = T.StructType(history.fields + [T.StructField("ticker", T.StringType(), True)])
+    df = spark.read.schema(tagged).option("basePath", root).format(fmt).load(f"{root.rstrip('/')}/ticker=*")
+    return df.select(*QUOTE_SCHEMA.fieldNames())

@@ -1,15 +1,17 @@
 """A versioned table store: every write is a new version, readers take the newest.
 
-Each version lives in its own folder (``<root>/v00000012/<part>/``). A
-version becomes visible only when its entry is appended to
-``<root>/_versions`` after all of its parts were written, so a run that
-fails half-way leaves the previous version readable. The store assumes one
-writer at a time; a replayed write simply adds an identical version.
+Each write goes to a folder of its own (``<root>/v00000012-<random>/<part>/``),
+never reused. A version becomes visible only when its entry, naming that
+folder, is appended to ``<root>/_versions`` after all of its parts were
+written, so a run that fails half-way leaves the previous version readable
+and its partial folder is simply never referenced. The store assumes one
+writer at a time; a replayed write adds an identical version.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ENTRY_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType(), False), T.StructField("committed_at", T.TimestampType(), True)]
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("folder", T.StringType(), False),
+        T.StructField("committed_at", T.TimestampType(), True),
+    ]
 )
 
 
@@ -31,15 +37,23 @@ class VersionedTable:
     def _entries(self) -> str:
         return f"{self.root}/_versions"
 
+    def _committed(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_ENTRY_SCHEMA).json(self._entries())
+        except AnalysisException:
+            return None
+
     def _folder(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+        entries = self._committed()
+        row = None if entries is None else entries.where(F.col("version") == version).select("folder").first()
+        if row is None:
+            raise KeyError(f"version {version} of {self.root} is not committed")
+        return f"{self.root}/{row[0]}"
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None when nothing was written."""
-        try:
-            row = self.spark.read.schema(_ENTRY_SCHEMA).json(self._entries()).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
+        entries = self._committed()
+        row = None if entries is None else entries.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
     def read(self, part: str, schema: T.StructType, version: int | None = None) -> DataFrame:
@@ -60,8 +74,10 @@ class VersionedTable:
     def write(self, parts: dict[str, DataFrame]) -> int:
         """Write every part as a new version, then commit it; returns the version."""
         v = (self.latest_version() or 0) + 1
+        folder = f"v{v:08d}-{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{self._folder(v)}/{name}")
-        entry = self.spark.createDataFrame([(v, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _ENTRY_SCHEMA)
+            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(v, folder, now)], _ENTRY_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._entries())
         return v

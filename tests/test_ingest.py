@@ -76,3 +76,14 @@ def test_late_rows(spark):
     )
     got = [(r.ticker, r.file_day, r.date, r.days_late) for r in ingest.late_increment_rows(quotes).collect()]
     assert got == [("AAA", dt.date(2024, 1, 5), dt.date(2024, 1, 3), 2)]
+
+
+def test_ticker_history_folders_read_as_one_table(spark, sf001, tmp_out):
+    from barlens.sources.tables import read_quote_history, read_ticker_histories
+    from tests.conftest import row_set
+
+    history = read_quote_history(spark, sf001)
+    history.write.partitionBy("ticker").json(tmp_out + "/histories")
+    back = read_ticker_histories(spark, tmp_out + "/histories")
+    assert back.columns == history.columns
+    assert row_set(back.collect()) == row_set(history.collect())

@@ -160,3 +160,24 @@ def test_stream_top_closes(spark, tmp_out):
     land_three_days(tmp_out)
     top = run_job(spark, increments.top_close_job(2), tmp_out, 2).orderBy("close_price")
     assert [(r.stock_ticker, r.close_price) for r in top.collect()] == [("AAA", 11.0), ("AAA", 12.0)]
+
+
+def test_failed_write_leaves_previous_version(spark, tmp_out):
+    from barlens.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, tmp_out + "/store")
+    first = spark.createDataFrame([(1,)], "v int")
+    table.write({"p": first})
+
+    def boom(it):
+        raise RuntimeError("simulated task failure")
+
+    broken = spark.createDataFrame([(2,)], "v int").mapInPandas(boom, "v int")
+    try:
+        table.write({"p": broken})
+    except Exception:
+        pass
+    assert [r.v for r in table.read("p", first.schema).collect()] == [1]
+    table.write({"p": spark.createDataFrame([(3,)], "v int")})
+    assert [r.v for r in table.read("p", first.schema).collect()] == [3]
+    assert table.versions() == [1, 2]
