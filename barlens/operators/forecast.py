@@ -15,7 +15,6 @@ last bar's fitted close carried forward; it claims no predictive skill.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -81,60 +80,59 @@ def ticker_moments(training: DataFrame) -> DataFrame:
     return training.groupBy("ticker").agg(*_moment_columns(), _last_bar())
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares coefficients and the fitted last close for a batch of tickers."""
-    k = len(FEATURES)
-    vars_ = FEATURES + [LABEL]
-    idx = {v: i for i, v in enumerate(vars_)}
-    m = len(pdf)
-    cov = np.zeros((m, k + 1, k + 1))
-    for a, b in combinations_with_replacement(vars_, 2):
-        vals = pdf[f"c_{a}_{b}"].to_numpy(dtype=float)
-        cov[:, idx[a], idx[b]] = vals
-        cov[:, idx[b], idx[a]] = vals
-    means = np.stack([pdf[f"m_{v}"].to_numpy(dtype=float) for v in vars_], axis=1)
-    out = np.full((m, k + 1), np.nan)
-    fitted = np.full(m, np.nan)
-    last_x = pdf[["last_open", "last_high", "last_low", "last_volume"]].to_numpy(dtype=float)
-    for i in range(m):
-        sxx = cov[i, :k, :k]
-        sxy = cov[i, :k, k]
-        scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
-        live = scale > 0
-        beta = np.zeros(k)
-        if live.any():
-            s = scale[live]
-            corr = sxx[np.ix_(live, live)] / np.outer(s, s)
-            rhs = sxy[live] / s
-            beta[live] = (np.linalg.pinv(corr, rcond=RCOND, hermitian=True) @ rhs) / s
-        intercept = means[i, k] - beta @ means[i, :k]
-        out[i, 0] = intercept
-        out[i, 1:] = beta
-        if not np.isnan(last_x[i]).any():
-            fitted[i] = means[i, k] + beta @ (last_x[i] - means[i, :k])
-    return pd.DataFrame(
-        {
-            "ticker": pdf["ticker"].to_numpy(),
-            "n_rows": pdf["n"].to_numpy(dtype="int64"),
-            "intercept": out[:, 0],
-            "coef_open": out[:, 1],
-            "coef_high": out[:, 2],
-            "coef_low": out[:, 3],
-            "coef_volume": out[:, 4],
-            "fitted_last": fitted,
-            "last_date": pdf["last_date"].to_numpy(),
-            "last_open": last_x[:, 0],
-            "last_high": last_x[:, 1],
-            "last_low": last_x[:, 2],
-            "last_volume": last_x[:, 3],
-        }
-    )
+def _batch_solver(features: list[str], label: str, rcond: float):
+    """A ``mapInPandas`` function solving the per-ticker systems of a batch.
 
-
-def _solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if len(pdf):
-            yield _solve(pdf)
+    Built as a closure over plain values and numpy/pandas only, so Spark
+    ships it to the Python workers by value: they need no copy of this
+    package.
+    """
+    k = len(features)
+    names = features + [label]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        m = len(pdf)
+        cov = np.zeros((m, k + 1, k + 1))
+        for a, b in pairs:
+            vals = pdf[f"c_{a}_{b}"].to_numpy(dtype=float)
+            cov[:, names.index(a), names.index(b)] = vals
+            cov[:, names.index(b), names.index(a)] = vals
+        means = np.stack([pdf[f"m_{v}"].to_numpy(dtype=float) for v in names], axis=1)
+        out = np.full((m, k + 1), np.nan)
+        fitted = np.full(m, np.nan)
+        last_x = pdf[[f"last_{f}" for f in features]].to_numpy(dtype=float)
+        for i in range(m):
+            sxx = cov[i, :k, :k]
+            sxy = cov[i, :k, k]
+            scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
+            live = scale > 0
+            beta = np.zeros(k)
+            if live.any():
+                # Standardized normal equations; the pseudo-inverse gives the
+                # minimum-norm solution, whose fitted values are unique.
+                s = scale[live]
+                corr = sxx[np.ix_(live, live)] / np.outer(s, s)
+                beta[live] = (np.linalg.pinv(corr, rcond=rcond, hermitian=True) @ (sxy[live] / s)) / s
+            out[i, 0] = means[i, k] - beta @ means[i, :k]
+            out[i, 1:] = beta
+            if not np.isnan(last_x[i]).any():
+                fitted[i] = means[i, k] + beta @ (last_x[i] - means[i, :k])
+        result = {"ticker": pdf["ticker"].to_numpy(), "n_rows": pdf["n"].to_numpy(dtype="int64"), "intercept": out[:, 0]}
+        for j, f in enumerate(features):
+            result[f"coef_{f}"] = out[:, j + 1]
+        result["fitted_last"] = fitted
+        result["last_date"] = pdf["last_date"].to_numpy()
+        for j, f in enumerate(features):
+            result[f"last_{f}"] = last_x[:, j]
+        return pd.DataFrame(result)
+
+    def solve_batches(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield solve(pdf)
+
+    return solve_batches
 
 
 SOLUTION_SCHEMA = (
@@ -150,7 +148,7 @@ def fit_close_models(training: DataFrame) -> DataFrame:
     flat = moments.select(
         "*", *[F.col(f"last.{c}").alias(f"last_{c}") for c in ("date", "open", "high", "low", "volume")]
     ).drop("last")
-    return flat.mapInPandas(_solve_batches, SOLUTION_SCHEMA)
+    return flat.mapInPandas(_batch_solver(FEATURES, LABEL, RCOND), SOLUTION_SCHEMA)
 
 
 def close_model_coefficients(bars: DataFrame) -> DataFrame:
