@@ -31,9 +31,10 @@ def run_daily_summary(spark: SparkSession, landing: str, store: str, day: _dt.da
     if increment.isEmpty():
         raise FileNotFoundError(f"increment file for {day.isoformat()} holds no records")
     table = VersionedTable(spark, store)
-    prior = table.read(SUMMARY_PART, SUMMARY_SCHEMA)
+    current = table.resolve()
+    prior = table.read(SUMMARY_PART, SUMMARY_SCHEMA, current)
     new = rolling_summary(prior, increment, [stamp_label(day)], keep, unit)
-    v = table.write({SUMMARY_PART: new})
+    v = table.write({SUMMARY_PART: new}, 0 if current is None else current[0])
     return table.read(SUMMARY_PART, SUMMARY_SCHEMA, v).orderBy(*summary_order())
 
 

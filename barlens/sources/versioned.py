@@ -43,25 +43,35 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def _folder(self, version: int) -> str:
+    def resolve(self, version: int | None = None) -> tuple[int, str] | None:
+        """(version, folder) of a committed version, the newest by default; one small query."""
         entries = self._committed()
-        row = None if entries is None else entries.where(F.col("version") == version).select("folder").first()
+        if entries is None:
+            return None
+        if version is not None:
+            entries = entries.where(F.col("version") == version)
+        row = entries.orderBy(F.col("version").desc()).select("version", "folder").first()
         if row is None:
-            raise KeyError(f"version {version} of {self.root} is not committed")
-        return f"{self.root}/{row[0]}"
+            if version is not None:
+                raise KeyError(f"version {version} of {self.root} is not committed")
+            return None
+        return int(row[0]), f"{self.root}/{row[1]}"
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None when nothing was written."""
-        entries = self._committed()
-        row = None if entries is None else entries.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        found = self.resolve()
+        return None if found is None else found[0]
 
-    def read(self, part: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """A part of a version (the newest by default); empty when there is none."""
-        v = self.latest_version() if version is None else version
-        if v is None:
+    def read(self, part: str, schema: T.StructType, version: int | tuple[int, str] | None = None) -> DataFrame:
+        """A part of a version (the newest by default); empty when there is none.
+
+        ``version`` may be a number or a pair from :meth:`resolve`, which
+        saves looking the folder up again.
+        """
+        found = version if isinstance(version, tuple) else self.resolve(version)
+        if found is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self._folder(v)}/{part}")
+        return self.spark.read.schema(schema).parquet(f"{found[1]}/{part}")
 
     def versions(self) -> list[int]:
         """All committed versions, oldest first."""
@@ -71,9 +81,13 @@ class VersionedTable:
             return []
         return sorted(int(r[0]) for r in rows)
 
-    def write(self, parts: dict[str, DataFrame]) -> int:
-        """Write every part as a new version, then commit it; returns the version."""
-        v = (self.latest_version() or 0) + 1
+    def write(self, parts: dict[str, DataFrame], after: int | None = None) -> int:
+        """Write every part as a new version, then commit it; returns the version.
+
+        ``after`` is the version the caller last read, if known, which saves
+        looking it up again.
+        """
+        v = (after if after is not None else (self.latest_version() or 0)) + 1
         folder = f"v{v:08d}-{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")

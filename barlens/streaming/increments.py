@@ -67,15 +67,16 @@ class IncrementalJob:
         self.publish = publish
 
     def apply_batch(self, batch: DataFrame, store: VersionedTable, target: ServingTarget) -> None:
-        applied = store.read(FILES_PART, FILES_SCHEMA)
+        current = store.resolve()
+        applied = store.read(FILES_PART, FILES_SCHEMA, current)
         fresh = first_delivery(batch).join(applied, "file_name", "left_anti").persist()
         try:
             if fresh.isEmpty():
                 return
-            state = store.read(STATE_PART, self.state_schema)
+            state = store.read(STATE_PART, self.state_schema, current)
             new_state = self.merge(state, fresh)
             names = applied.unionByName(fresh.select("file_name").distinct())
-            v = store.write({STATE_PART: new_state, FILES_PART: names})
+            v = store.write({STATE_PART: new_state, FILES_PART: names}, 0 if current is None else current[0])
         finally:
             fresh.unpersist()
         publish_overwrite(self.publish(store.read(STATE_PART, self.state_schema, v)), target, self.name)
