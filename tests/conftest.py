@@ -36,14 +36,19 @@ def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder):
+    """A DuckDB connection with the stock tables of ``folder`` as views."""
     con = duckdb.connect()
     for t in STOCK_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_views(sf001)
+
+
 @pytest.fixture()
 def tmp_out(spark):
     """A fresh folder for one test's outputs."""
