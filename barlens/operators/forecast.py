@@ -33,28 +33,28 @@ LABEL = "close"
 RCOND = 1e-10
 
 
+def complete_row(bars: DataFrame, subset: list[str] | None = None) -> F.Column:
+    """True when no column (or no column of ``subset``) is null or NaN."""
+    types = dict(bars.dtypes)
+    ok = F.lit(True)
+    for c in subset or [c for c in BAR_COLUMNS if c in bars.columns]:
+        ok = ok & (is_present(c) if types[c] in ("double", "float") else F.col(c).isNotNull())
+    return ok
+
+
 def training_rows(bars: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Rows with no null or NaN in any column (or in ``subset``), with ``date``.
 
+    A missing industry attribute therefore removes a bar from training.
     ``date`` is read strictly as ``yyyy-MM-dd'T'HH:mm:ss``; rows where that
     fails still train but cannot be the last bar.
     """
-    cols = subset or [c for c in BAR_COLUMNS if c in bars.columns]
-    ok = F.lit(True)
-    for c in cols:
-        dtype = dict(bars.dtypes)[c]
-        ok = ok & (is_present(c) if dtype in ("double", "float") else F.col(c).isNotNull())
-    return bars.where(ok).withColumn("date", strict_date("time"))
+    return bars.where(complete_row(bars, subset)).withColumn("date", strict_date("time"))
 
 
 def training_row_counts(bars: DataFrame) -> DataFrame:
     """Per ticker, how many rows the regression can train on (0 listed too)."""
-    cols = [c for c in BAR_COLUMNS if c in bars.columns]
-    ok = F.lit(True)
-    for c in cols:
-        dtype = dict(bars.dtypes)[c]
-        ok = ok & (is_present(c) if dtype in ("double", "float") else F.col(c).isNotNull())
-    return bars.groupBy("ticker").agg(F.count_if(ok).alias("training_rows"))
+    return bars.groupBy("ticker").agg(F.count_if(complete_row(bars)).alias("training_rows"))
 
 
 def _moment_columns() -> list:
