@@ -9,7 +9,7 @@ from barlens.operators import quality
 from barlens.plans.common import DATE_SQL
 from barlens.schema import BAR_COLUMNS
 from barlens.session import new_output_dir
-from barlens.sources.tables import read_bars
+from barlens.sources.tables import read_bars, spread
 
 ALL_COLUMNS_SQL = ", ".join(BAR_COLUMNS)
 
@@ -75,7 +75,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_bad_bars(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Split the bars into a clean table and a quarantine; returns the quarantine."""
     path = path or new_output_dir(spark, "quarantine")
-    write_quarantine_split(read_bars(spark, root), path)
+    write_quarantine_split(spread(read_bars(spark, root)), path)
     return read_quarantine(spark, path)
 
 
