@@ -23,7 +23,8 @@ def run_daily_summary(spark: SparkSession, landing: str, store: str, day: _dt.da
     ``landing`` is the folder (or folder glob) the daily files land in and
     ``store`` the summary's versioned table. The day defaults to yesterday.
     A missing file raises before anything is written (an existing empty
-    file is an empty increment); a missing summary counts as empty. Returns the new summary in summary order.
+    file is an empty increment); a missing summary counts as empty.
+    Returns the new summary in summary order.
     """
     day = day or (_dt.date.today() - _dt.timedelta(days=1))
     deliveries = read_day_file(spark, landing, day)
