@@ -51,25 +51,27 @@ FROM d GROUP BY ticker
 
 
 def write_quarantine_split(bars: DataFrame, path: str) -> None:
-    """Write clean and quarantined rows in one pass over the bars.
+    """Write the clean table and the quarantine table in one pass over the bars.
 
-    One dataset partitioned by ``quality``: ``quality=ok`` is the clean
-    table (with ``date``), every other value is a quarantine reason. One
-    scan and one write job serve both tables.
+    Two tables in two folders of one write job: ``<path>/split=clean`` holds
+    the usable rows (with ``date``), ``<path>/split=quarantine`` the others
+    with their first defect in ``reason``. Each folder reads as a table on
+    its own; one scan and one job serve both.
     """
-    tagged = quality.classify_bars(bars).withColumn("quality", F.coalesce(F.col("reason"), F.lit("ok")))
-    tagged.drop("reason").write.mode("overwrite").partitionBy("quality").parquet(path)
+    tagged = quality.classify_bars(bars).withColumn(
+        "split", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    tagged.write.mode("overwrite").partitionBy("split").parquet(path)
 
 
 def read_clean_bars(spark: SparkSession, path: str) -> DataFrame:
     """The clean table written by :func:`write_quarantine_split`."""
-    return spark.read.parquet(path).where(F.col("quality") == "ok").drop("quality")
+    return spark.read.parquet(f"{path}/split=clean").drop("reason")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows, each with its first defect as ``reason``."""
-    bad = spark.read.parquet(path).where(F.col("quality") != "ok")
-    return bad.select(*BAR_COLUMNS, F.col("quality").alias("reason"))
+    return spark.read.parquet(f"{path}/split=quarantine").select(*BAR_COLUMNS, "reason")
 
 
 def quarantine_bad_bars(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

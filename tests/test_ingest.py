@@ -87,3 +87,13 @@ def test_ticker_history_folders_read_as_one_table(spark, sf001, tmp_out):
     back = read_ticker_histories(spark, tmp_out + "/histories")
     assert back.columns == history.columns
     assert row_set(back.collect()) == row_set(history.collect())
+
+
+def test_key_check_job_fails_on_repeated_symbol(spark, tmp_out):
+    from barlens.plans import ingest as jobs
+
+    industries(spark, [("AAA", "A Corp again", "Banks", *[None] * 7)]).write.parquet(tmp_out + "/industry_info.parquet")
+    with pytest.raises(ingest.DuplicateKeyError):
+        jobs.industry_key_check(spark, tmp_out)
+    rows = jobs.industry_key_check(spark, tmp_out, fail=False).collect()
+    assert [(r.symbol, r.n_rows) for r in rows] == [("AAA", 2)]
