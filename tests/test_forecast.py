@@ -101,3 +101,25 @@ def test_agrees_with_mllib(spark):
     row = forecast.close_model_coefficients(bars_of(spark, EXACT)).collect()[0]
     assert np.allclose(model.coefficients.toArray(), [row.coef_open, row.coef_high, row.coef_low, row.coef_volume], atol=1e-6)
     assert abs(model.intercept - row.intercept) < 1e-6
+
+
+def test_all_ticker_forecast_matches_brute_force(spark, sf001):
+    bars = read_bars(spark, sf001)
+    train = forecast.training_rows(bars).toPandas()
+    got = forecast.close_forecast(bars, None, 30).toPandas()
+    expected_tickers = set()
+    for ticker, grp in train.groupby("ticker"):
+        dated = grp[grp["date"].notna()].sort_values(["date", "close"])
+        if dated.empty:
+            continue
+        expected_tickers.add(ticker)
+        x = grp[["open", "high", "low", "volume"]].to_numpy(float)
+        a = np.column_stack([np.ones(len(x)), x])
+        coef, *_ = np.linalg.lstsq(a, grp["close"].to_numpy(float), rcond=None)
+        last = dated.iloc[-1]
+        want = coef @ np.array([1.0, last.open, last.high, last.low, last.volume])
+        rows = got[got["ticker"] == ticker].sort_values("date")
+        assert list(rows["date"]) == [last.date + dt.timedelta(days=i) for i in range(1, 31)]
+        assert all(list(f) == [last.open, last.high, last.low, float(last.volume)] for f in rows["features"])
+        assert np.allclose(rows["predicted_close"], want, rtol=1e-6, atol=1e-6)
+    assert set(got["ticker"]) == expected_tickers
