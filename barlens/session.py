@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` so that every executor can reach it;
-    the session must name one.
+    Taken from ``spark.checkpoint.dir`` so that every executor can reach it,
+    or else from the folder given to ``SparkContext.setCheckpointDir``; the
+    session must name one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+        path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder for job outputs")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
