@@ -7,6 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (the shuffle partition count where unknown)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
@@ -14,13 +22,16 @@ def shared_dir(spark: SparkSession) -> str:
     or else from the folder given to ``SparkContext.setCheckpointDir``; the
     session must name one.
     """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote session: only its configuration is visible
+    if sc is not None:
+        path = path or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder for job outputs")
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 

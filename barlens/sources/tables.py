@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlens.schema import BAR_SCHEMA, INDUSTRY_SCHEMA, LISTING_SCHEMA, QUOTE_SCHEMA
+from barlens.session import parallelism
 
 
 def _path(root: str, name: str) -> str:
@@ -46,8 +47,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     later re-read, by one task. Call it on a scan: on a plan with shuffles
     the partition count is only known after running them.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    want = min_partitions or parallelism(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # the split count is not visible from a remote session
+    return df.repartition(want) if splits < want else df
 
 
 def read_ticker_histories(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
