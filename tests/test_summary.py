@@ -18,6 +18,7 @@ DAYS = [dt.date(2024, 1, d) for d in range(1, 8)]
 
 
 def record(ticker, day, close, volume=100, industry="Banks"):
+    """One increment record (made up for the tests)."""
     return {"ticker": ticker, "time": f"{day.isoformat()}T00:00:00", "open": close, "high": close,
             "low": close, "close": close, "volume": volume, "icb_name2": industry}
 
