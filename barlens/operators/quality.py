@@ -12,7 +12,7 @@ on the map side and shuffles only keys, fingerprints and counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlens.functions.dates import trading_date
@@ -128,19 +128,18 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     """One bar per (ticker, date); rows with no date are dropped.
 
     The kept row has the largest volume, then close, open, high and low,
-    with nulls and NaN ranking lowest; remaining columns break any further
-    tie so the choice is deterministic and the job is idempotent. ``max``
-    over one struct is a partial aggregate: a hot key is reduced on the map
-    side before the shuffle.
+    with nulls and NaN ranking lowest; the remaining columns break any
+    further tie, so the choice is deterministic and the job is idempotent.
+    ``row_number() = 1`` is planned as a per-group limit on each map task
+    before the shuffle and again after it, so a key holding many rows sends
+    one row per task through the shuffle.
     """
     cols = [c for c in BAR_COLUMNS if c in bars.columns]
-    keys = [
-        F.col("volume").alias("k_volume"),
-        nan_to_null("close").alias("k_close"),
-        nan_to_null("open").alias("k_open"),
-        nan_to_null("high").alias("k_high"),
-        nan_to_null("low").alias("k_low"),
+    order = [
+        F.col("volume").desc_nulls_last(),
+        *[nan_to_null(c).desc_nulls_last() for c in ("close", "open", "high", "low")],
+        *[F.col(c).desc_nulls_last() for c in cols],
     ]
     dated = bars.withColumn("date", trading_date("time")).where(F.col("date").isNotNull())
-    best = dated.groupBy("ticker", "date").agg(F.max(F.struct(*keys, *[F.col(c) for c in cols])).alias("b"))
-    return best.select(*[F.col(f"b.{c}").alias(c) for c in cols], "date")
+    best = dated.withColumn("_rank", F.row_number().over(Window.partitionBy("ticker", "date").orderBy(*order)))
+    return best.where(F.col("_rank") == 1).select(*cols, "date")
