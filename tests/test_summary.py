@@ -5,6 +5,8 @@ import json
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from barlens.operators.incremental import rolling_summary, summary_order, summary_versions
 from barlens.plans.summary import read_summary, run_daily_summary
@@ -182,3 +184,47 @@ def test_failed_write_leaves_previous_version(spark, tmp_out):
     table.write({"p": spark.createDataFrame([(3,)], "v int")})
     assert [r.v for r in table.read("p", first.schema).collect()] == [3]
     assert table.versions() == [1, 2]
+
+
+def model_summary(prior, increment, stamp, keep, unit):
+    """Plain-Python rolling summary over (ticker, time, date) triples."""
+    merged = [r for r in prior if r[2] != stamp] + increment
+    if unit == "days":
+        newest = sorted({r[2] for r in merged}, reverse=True)[:keep]
+        return [r for r in merged if r[2] in newest]
+
+    def key(r):
+        return (
+            tuple(-ord(ch) for ch in r[2]),
+            (r[0] is None, r[0] or ""),
+            (r[1] is None, r[1] or ""),
+        )
+
+    return sorted(merged, key=key)[:keep]
+
+
+summary_rows = st.lists(
+    st.tuples(st.sampled_from(["AAA", "BBB", "CCC", None]), st.sampled_from(["t1", "t2", "t3", None])),
+    min_size=0, max_size=8, unique=True,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    prior=st.dictionaries(st.sampled_from(["2024_01_01", "2024_01_02", "2024_01_03"]), summary_rows, max_size=3),
+    increment=summary_rows,
+    stamp=st.sampled_from(["2024_01_02", "2024_01_04"]),
+    keep=st.integers(min_value=1, max_value=6),
+    unit=st.sampled_from(["rows", "days"]),
+)
+def test_rolling_summary_matches_model(spark, prior, increment, stamp, keep, unit):
+    def frame(rows):
+        full = [(t, tm, 1.0, 1.0, 1.0, 1.0, 1, None, d) for t, tm, d in rows]
+        return spark.createDataFrame(full, SUMMARY_SCHEMA)
+
+    prior_rows = [(t, tm, d) for d, rows in prior.items() for t, tm in rows]
+    inc_rows = [(t, tm, stamp) for t, tm in increment]
+    got = rolling_summary(frame(prior_rows), frame(inc_rows), [stamp], keep, unit)
+    got_rows = sorted(((r.ticker, r.time, r.date) for r in got.collect()), key=repr)
+    want = sorted(model_summary(prior_rows, inc_rows, stamp, keep, unit), key=repr)
+    assert got_rows == want
