@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from barlens.operators import ingest
 from barlens.schema import INDUSTRY_SCHEMA, LISTING_SCHEMA, QUOTE_SCHEMA
@@ -97,3 +99,14 @@ def test_key_check_job_fails_on_repeated_symbol(spark, tmp_out):
         jobs.industry_key_check(spark, tmp_out)
     rows = jobs.industry_key_check(spark, tmp_out, fail=False).collect()
     assert [(r.symbol, r.n_rows) for r in rows] == [("AAA", 2)]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.sets(st.integers(min_value=0, max_value=10_000), min_size=1, max_size=120))
+def test_listing_batches_match_formula(spark, positions):
+    rows = [(f"X{p}", None, p) for p in positions]
+    got = {r.ticker: r.batch for r in ingest.listing_batches(spark.createDataFrame(rows, LISTING_SCHEMA)).collect()}
+    n = len(positions)
+    size = max(1, n // 20)
+    want = {f"X{p}": rank // size + 1 for rank, p in enumerate(sorted(positions))}
+    assert got == want
