@@ -72,6 +72,11 @@ class IncrementalJob:
         fresh = first_delivery(batch).join(applied, "file_name", "left_anti").persist()
         try:
             if fresh.isEmpty():
+                # Nothing new (a redelivery, or a batch replayed after its state
+                # was committed): publish the committed state again, in case the
+                # earlier run stopped between committing and publishing.
+                if current is not None:
+                    publish_overwrite(self.publish(store.read(STATE_PART, self.state_schema, current)), target, self.name)
                 return
             state = store.read(STATE_PART, self.state_schema, current)
             new_state = self.merge(state, fresh)

@@ -228,3 +228,19 @@ def test_rolling_summary_matches_model(spark, prior, increment, stamp, keep, uni
     got_rows = sorted(((r.ticker, r.time, r.date) for r in got.collect()), key=repr)
     want = sorted(model_summary(prior_rows, inc_rows, stamp, keep, unit), key=repr)
     assert got_rows == want
+
+
+def test_replayed_batch_republishes_committed_state(spark, tmp_out):
+    from barlens.sources.versioned import VersionedTable
+
+    landing = os.path.join(tmp_out, "landing")
+    land(os.path.join(landing, "1"), DAYS[0], [record("AAA", DAYS[0], 1.0, 100)], dt.datetime(2024, 1, 2, 1))
+    batch = read_daily_files(spark, os.path.join(landing, "*", "data_*.json"))
+    store = VersionedTable(spark, os.path.join(tmp_out, "state"))
+    target = ServingTarget(os.path.join(tmp_out, "serving"))
+    increments.VOLUME_HEATMAP.apply_batch(batch, store, target)
+    # The same batch again, as after a restart, into a target that lost its copy.
+    other = ServingTarget(os.path.join(tmp_out, "serving2"))
+    increments.VOLUME_HEATMAP.apply_batch(batch, store, other)
+    assert [(r.ticker, r.total_volume) for r in read_serving(spark, other, "volume_heatmap").collect()] == [("AAA", 100)]
+    assert store.versions() == [1]
