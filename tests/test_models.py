@@ -68,3 +68,28 @@ def test_price_changes(spark, rows, days_back):
     assert [g[:3] for g in got_rows] == [w[:3] for w in want]
     for g, w in zip(got_rows, want):
         assert abs(g[3] - w[3]) <= 0.01 + 1e-9
+
+
+def rank_key(v):
+    """Descending rank value where null and NaN rank lowest."""
+    return (0, 0.0) if v is None or (isinstance(v, float) and math.isnan(v)) else (1, v)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["2024-01-02", "2024-01-03", None]),
+                          st.one_of(st.none(), st.sampled_from([0, 5, 10])), closes, closes), max_size=20))
+def test_dedupe_keeps_the_best_row(spark, rows):
+    from barlens.operators import quality
+    from barlens.schema import BAR_SCHEMA
+
+    full = [("AAA", t, o, 1.0, 1.0, c, v, *[None] * 9) for t, v, c, o in rows]
+    got = quality.dedupe_bars(spark.createDataFrame(full, BAR_SCHEMA)).collect()
+    for d in {r[0] for r in rows if r[0] is not None}:
+        cands = [r for r in full if r[1] == d]
+        best = max(cands, key=lambda r: (rank_key(r[6]), rank_key(r[5]), rank_key(r[2])))
+        kept = [r for r in got if r.time == d]
+        assert len(kept) == 1
+        k = kept[0]
+        assert (rank_key(k.volume), rank_key(k.close), rank_key(k.open)) == (
+            rank_key(best[6]), rank_key(best[5]), rank_key(best[2]))
+    assert len(got) == len({r[0] for r in rows if r[0] is not None})
