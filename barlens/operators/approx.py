@@ -19,6 +19,8 @@ def approx_close_quantiles(bars: DataFrame, probabilities: list[float] | None =
     an accuracy of ``1 / rank_error`` (with margin) keeps every answer's
     rank within ``rank_error * n`` of the exact one.
     """
+    if not 0 < rank_error < 1:
+        raise ValueError("rank_error must lie between 0 and 1")
     probs = probabilities or CHART_PROBABILITIES
     accuracy = int(round(4.0 / rank_error))
     q = bars.where(is_present("close")).agg(

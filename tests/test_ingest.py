@@ -110,3 +110,16 @@ def test_listing_batches_match_formula(spark, positions):
     size = max(1, n // 20)
     want = {f"X{p}": rank // size + 1 for rank, p in enumerate(sorted(positions))}
     assert got == want
+
+
+def test_bad_parameters_are_rejected(spark):
+    from barlens.operators import approx
+    from barlens.sources import files
+
+    df = spark.createDataFrame([(1.0,)], "close double")
+    with pytest.raises(ValueError):
+        ingest.listing_batches(listing_of(spark, 3), parts=0)
+    with pytest.raises(ValueError):
+        files.write_json_arrays(df, "/nonexistent", records=0)
+    with pytest.raises(ValueError):
+        approx.approx_close_quantiles(df, rank_error=0)
