@@ -184,18 +184,22 @@ def forecast_close_prices(spark: SparkSession, root: str, ticker: str | None = N
     bars = read_bars(spark, root)
     if ticker is None:
         ticker, _ = chart_defaults(bars)
+    # Used by the emptiness check, the publication and the report.
     result = forecast.close_forecast(bars, ticker, days).orderBy("date").persist()
-    if result.isEmpty():
+    try:
+        if result.isEmpty():
+            return forecast.close_forecast(bars, ticker, days)
+        target = default_target(spark, target)
+        name = f"{ticker.lower()}_predicted_prices"
+        publish_overwrite(result, target, name)
+        report = result.select("ticker", F.col("date").cast("string"), F.col("predicted_close").cast("string"))
+        # One ticker's report has exactly ``days`` lines, so one file is safe.
+        export_report(
+            report, report_path or new_output_dir(spark, "forecast_report"), ["Ticker", "Date", "Predicted_Close"],
+            single_file=True,
+        )
+    finally:
         result.unpersist()
-        return result
-    target = default_target(spark, target)
-    name = f"{ticker.lower()}_predicted_prices"
-    publish_overwrite(result, target, name)
-    report = result.select("ticker", F.col("date").cast("string"), F.col("predicted_close").cast("string"))
-    # One ticker's report has exactly ``days`` lines, so one file is safe.
-    export_report(
-        report, report_path or new_output_dir(spark, "forecast_report"), ["Ticker", "Date", "Predicted_Close"], single_file=True
-    )
     return read_serving(spark, target, name).orderBy("date")
 
 

@@ -123,3 +123,30 @@ def test_all_ticker_forecast_matches_brute_force(spark, sf001):
         assert all(list(f) == [last.open, last.high, last.low, float(last.volume)] for f in rows["features"])
         assert np.allclose(rows["predicted_close"], want, rtol=1e-6, atol=1e-6)
     assert set(got["ticker"]) == expected_tickers
+
+
+def test_forecast_job_writes_nothing_without_training_rows(spark, sf001, tmp_out):
+    import os
+
+    from barlens.plans.analytics import forecast_close_prices
+    from barlens.sources.serving import ServingTarget
+
+    target = ServingTarget(tmp_out + "/serving")
+    out = forecast_close_prices(spark, sf001, ticker="NO_SUCH", target=target, report_path=tmp_out + "/report")
+    assert out.count() == 0
+    assert not os.path.exists(tmp_out + "/serving") and not os.path.exists(tmp_out + "/report")
+
+
+def test_forecast_job_publishes_and_reports(spark, sf001, tmp_out):
+    import glob
+
+    from barlens.plans.analytics import forecast_close_prices
+    from barlens.sources.serving import ServingTarget
+
+    target = ServingTarget(tmp_out + "/serving")
+    out = forecast_close_prices(spark, sf001, target=target, report_path=tmp_out + "/report").collect()
+    assert len(out) == 30
+    ticker = out[0].ticker
+    assert glob.glob(f"{tmp_out}/serving/{ticker.lower()}_predicted_prices/*.parquet")
+    lines = open(glob.glob(f"{tmp_out}/report/part-*")[0], encoding="utf-8").read().splitlines()
+    assert lines[0] == "Ticker | Date | Predicted_Close" and len(lines) == 31
