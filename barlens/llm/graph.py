@@ -34,4 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = large.groupBy("id").agg(F.min("to").alias("low"))
         small = large.join(low, "id").where("to > low").select(F.col("to").alias("id"), F.col("low").alias("to"))
         edges = saved(small.union(low).distinct())
-    return edges.select("id", F.col("to").alias("component"))
+    roots = edges.select("to", "to").distinct()
+    return edges.union(roots).toDF("id", "component")
