@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20  # text handled at once; a longer text is a piece of its own
+PIECE_ROWS = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
@@ -21,11 +22,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose ``column`` holds about ``limit`` bytes at most."""
+    """Slices of the batches: ``PIECE_ROWS`` rows at most, whose ``column`` holds about ``limit`` bytes at most."""
     for batch in batches:
         size = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         group = np.cumsum(size) // limit
-        cuts = np.flatnonzero(np.diff(group)) + 1
+        cuts = np.flatnonzero(np.diff(group) + np.diff(np.arange(len(size)) // PIECE_ROWS)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
