@@ -25,7 +25,7 @@ TOKEN_BITS = 47
 SIGNATURE = 8  # longs of 64 parity bits
 COMMON_PIECE = 16 << 20
 COMMON_COUNT, COMMON_SHARE = 8, 1 / 512  # a token in that many texts of a piece comes last in every set
-STEP = 1.25  # the ratio of two sets' remaining tokens can't exceed 100 / MIN_PERCENT
+BLOCK_RATIO = 4  # largest to smallest number of remaining tokens in a block of an index list
 
 
 def shingle_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,11 +123,14 @@ def describe_sets(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(describe, f"{longs}, prefix array<long>")
 
 
-def similar_pairs(rows: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of set keys whose tokens have the similarity, by comparing the whole sets."""
+def similar_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of set keys whose tokens have the similarity, by comparing the whole sets.
+
+    ``first`` names one document for each set.
+    """
     pairs = saved(pairs.distinct())
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set")
-    ids = rows.sparkSession.sparkContext.broadcast(key_filter(sets.select("set", "doc_id").join(needed, "set").select("doc_id")))
+    ids = rows.sparkSession.sparkContext.broadcast(key_filter(first.join(needed, "set").select("doc_id")))
 
     def gather(batches):
         for batch in batches:
@@ -146,10 +149,19 @@ def similar_pairs(rows: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFra
     return common.where(100 * F.col("n") >= MIN_PERCENT * (F.col("total") - F.col("n"))).select("a", "b").distinct()
 
 
+def bridging_pairs(sets: DataFrame) -> DataFrame:
+    """For each MinHash key one pair of sets from different components (``group``), if its sets belong to several."""
+    columns = ["group", "set", "n", *SIGNED]
+    keyed = sets.select(F.explode(F.array("k0", "k1", "k2", "k3")).alias("key"), F.struct(*columns).alias("one"))
+    ends = keyed.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low.group <> high.group")
+    ends = ends.select(*(F.col(f"low.{c}").alias(f"l_{c}") for c in columns), *(F.col(f"high.{c}").alias(f"h_{c}") for c in columns))
+    return ends.where(_near("l_", "h_")).select(F.col("l_set").alias("a"), F.col("h_set").alias("b"))
+
+
 def representative_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with the first set of the same MinHash key, for four keys."""
+    """Each set with the first set of the same MinHash key, for two keys."""
     columns = ["set", "n", *SIGNED]
-    keyed = sets.select(F.explode(F.array("k0", "k1", "k2", "k3")).alias("key"), *columns)
+    keyed = sets.select(F.explode(F.array("k0", "k2")).alias("key"), *columns)
     heads = keyed.groupBy("key").agg(F.min(F.struct(*columns)).alias("head"))
     heads = heads.select(F.col("key").alias("h_key"), *(F.col(f"head.{c}").alias(f"h_{c}") for c in columns))
     both = keyed.join(heads, F.col("key") == F.col("h_key")).where((F.col("set") != F.col("h_set")) & _near("", "h_"))
@@ -169,15 +181,20 @@ def index_pairs(sets: DataFrame) -> DataFrame:
             tokens = prefix.flatten().to_numpy()
             rest = batch.column("n").to_numpy()[row] - (np.arange(len(row)) - (np.cumsum(size) - size)[row])
             keep = np.flatnonzero(in_filter(mixed_lists.value, tokens.view(np.uint64)))
-            block = np.floor(np.log(rest[keep]) / np.log(STEP)).astype(np.int64)
             kept = batch.select(columns).take(pa.array(row[keep]))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[keep]), pa.array(block), pa.array(rest[keep]), *kept.columns], ["token", "block", "rest", *columns])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[keep]), pa.array(rest[keep]), *kept.columns], ["token", "rest", *columns])
 
     columns = ["set", "group", "n", *SIGNED]
-    posted = sets.mapInArrow(post, ", ".join(f"{c} long" for c in ("token", "block", "rest", *columns)))
-    names = ["token", "block", "rest", *columns]
-    more = _renamed(posted, "a_", names)
-    less = _renamed(posted, "b_", names).withColumn("b_block", F.explode(F.array("b_block", F.col("b_block") + 1)))
+    posted = sets.mapInArrow(post, ", ".join(f"{c} long" for c in ("token", "rest", *columns)))
+
+    def block(rest: Column) -> Column:
+        return F.floor(F.log(rest) / F.log(F.lit(BLOCK_RATIO)))
+
+    # The longer rest is at most 100 / MIN_PERCENT times the shorter one, so its block is that of either bound.
+    names = ["token", "rest", *columns]
+    more = _renamed(posted, "a_", names).withColumn("a_block", block(F.col("a_rest")))
+    bounds = F.array(block(F.col("b_rest")), block(100 * F.col("b_rest") / MIN_PERCENT))
+    less = _renamed(posted, "b_", names).withColumn("b_block", F.explode(F.array_distinct(bounds)))
     order = F.struct("a_rest", "a_set") > F.struct("b_rest", "b_set")
     enough = (100 + MIN_PERCENT) * F.col("b_rest") >= MIN_PERCENT * (F.col("a_n") + F.col("b_n"))
     same = (F.col("a_token") == F.col("b_token")) & (F.col("a_block") == F.col("b_block"))
@@ -185,6 +202,17 @@ def index_pairs(sets: DataFrame) -> DataFrame:
     return both.select(F.least("a_set", "b_set").alias("a"), F.greatest("a_set", "b_set").alias("b"))
 
 
+def one_of_equal(sets: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows of the first document of each set, and few others: they are dropped by a filter of ids, without a shuffle."""
+    ids = sets.sparkSession.sparkContext.broadcast(key_filter(first.select("doc_id")))
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(ids.value, batch.column("doc_id").to_numpy().view(np.uint64))))
+
+    return sets.mapInArrow(keep, sets.schema)
+
+
 def similar_components(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every document.
 
@@ -197,13 +225,14 @@ def similar_components(docs: DataFrame) -> DataFrame:
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     described = saved(describe_sets(rows))
     full = described.where("n > 0")
-    first = full.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    sets = saved(full.join(first, ["set", "doc_id"], "left_semi").dropDuplicates(["set"]))
-    links = saved(similar_pairs(rows, sets, representative_pairs(sets)))
-    groups = connected_components(links).select(F.col("id").alias("set"), "component")
-    grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("component", "set"))
-    more = similar_pairs(rows, sets, index_pairs(grouped))
-    groups = connected_components(links.union(more)).select(F.col("id").alias("set"), "component")
+    first = saved(full.groupBy("set").agg(F.min("doc_id").alias("doc_id")))
+    sets = one_of_equal(full, first)
+    links = saved(similar_pairs(rows, first, representative_pairs(sets)))
+    for candidates in (bridging_pairs, index_pairs):
+        groups = connected_components(links).select(F.col("id").alias("set"), F.col("component").alias("_component"))
+        grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("_component", "set"))
+        links = saved(links.union(similar_pairs(rows, first, candidates(grouped))))
+    groups = connected_components(links).withColumnRenamed("id", "set")
     whole = first.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     heads = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     heads = whole.join(heads, "component").select("set", "component_id")
