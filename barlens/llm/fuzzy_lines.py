@@ -9,6 +9,8 @@ All steps are SQL functions over DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,9 +18,11 @@ from pyspark.sql.window import Window
 from barlens.llm.graph import connected_components, saved
 from barlens.llm.host_rules import WHITE
 
-SHINGLE = 5  # characters
+SHINGLE = 8  # characters
 MIN_PERCENT = 80  # similarity of two lines
-SKETCH = 8  # values; two neighbours form a band, so 99.5 % of the pairs at the limit share one
+SKETCH = 8  # MinHash values
+BANDS = ((0, 1), (2, 3), (4, 5), (6, 7), (1, 4), (3, 6))  # values that form a band; 99 % of the pairs at the limit share one
+MIN_EQUAL = 4  # equal values of two lines worth comparing; 99 % of the pairs at the limit have as many
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
@@ -47,14 +51,18 @@ def line_sketches(rows: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs of distinct lines ``(a, b)`` with a common band: each line with the first and with the previous one of its bands."""
-    neighbours = [F.xxhash64(F.lit(j), F.col(f"m{j}"), F.col(f"m{(j + 1) % SKETCH}")) for j in range(SKETCH)]
-    bands = lines.select("key", F.explode(F.array(*neighbours)).alias("band"))
-    inside = Window.partitionBy("band").orderBy("key")
-    before = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = bands.select("key", F.first("key").over(before).alias("first"), F.lag("key").over(inside).alias("previous"))
-    near = near.where("first <> key").select("key", F.explode(F.array("first", "previous")).alias("other"))
-    return near.where("other < key").select(F.col("other").alias("a"), F.col("key").alias("b")).distinct()
+    """Pairs of distinct lines ``(a, b)`` that are neighbours in a band and have ``MIN_EQUAL`` equal sketch values.
+
+    Lines of one band are ordered by a further value, which brings similar
+    lines together; so a band of any size gives one pair per line at most.
+    """
+    bands = [F.struct(F.xxhash64(F.lit(i), f"m{a}", f"m{b}").alias("band"), F.col(f"m{(b + 1) % SKETCH}").alias("next")) for i, (a, b) in enumerate(BANDS)]
+    marks = [F.shiftleft(F.col(f"m{j}").bitwiseAND(255), 8 * j) for j in range(SKETCH)]
+    rows = lines.select("key", reduce(Column.bitwiseOR, marks).alias("mark"), F.explode(F.array(*bands)).alias("in")).select("key", "mark", "in.*")
+    inside = Window.partitionBy("band").orderBy("next", "key")
+    near = rows.select("key", F.lag("key").over(inside).alias("other"), F.lag("mark").over(inside).bitwiseXOR(F.col("mark")).alias("differ"))
+    equal = reduce(Column.__add__, [(F.shiftright("differ", 8 * j).bitwiseAND(255) == 0).cast("int") for j in range(SKETCH)])
+    return near.where((F.col("other") != F.col("key")) & (equal >= MIN_EQUAL)).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
 def similar_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
