@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 27  # 2^27 bits: a filter takes 16 MB, whatever the number of keys
+BITS = 25  # 2^25 bits: a filter takes 4 MB, whatever the number of keys
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
