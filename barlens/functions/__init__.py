@@ -1,43 +1 @@
-"""Column expressions shared by the operators."""
-
-from barlens.functions.dates import (
-    display_date,
-    epoch_millis,
-    file_day,
-    file_stamp,
-    from_epoch_millis,
-    strict_date,
-    trading_date,
-    year_label,
-)
-from barlens.functions.prices import (
-    bucket_labels,
-    bucket_order,
-    candle_direction,
-    is_present,
-    nan_to_null,
-    price_bucket,
-    relative_change,
-    share_label,
-    share_of_total,
-)
-
-__all__ = [
-    "bucket_labels",
-    "bucket_order",
-    "candle_direction",
-    "display_date",
-    "epoch_millis",
-    "file_day",
-    "file_stamp",
-    "from_epoch_millis",
-    "is_present",
-    "nan_to_null",
-    "price_bucket",
-    "relative_change",
-    "share_label",
-    "share_of_total",
-    "strict_date",
-    "trading_date",
-    "year_label",
-]
+"""Column expressions for dates and prices."""

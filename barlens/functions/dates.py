@@ -14,13 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day, alone or followed by 'T' or a space and a clock time.
-TRADING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
+TRADING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 # The exact form the regression job accepts.
 STRICT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # Daily increment files are named data_yyyy_MM_dd.json.
-DAILY_FILE_PATTERN = r"^data_([0-9]{4})_([0-9]{2})_([0-9]{2})\.json$"
+DAILY_FILE_PATTERN = r"^data_([0-9]{4})_([0-9]{2})_([0-9]{2})\.json\z"
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -51,11 +51,6 @@ def epoch_millis(date: str | Column = "date") -> Column:
     return F.unix_date(_col(date)).cast("bigint") * F.lit(MILLIS_PER_DAY)
 
 
-def from_epoch_millis(ms: str | Column) -> Column:
-    """Inverse of :func:`epoch_millis`, as a UTC timestamp."""
-    return F.timestamp_millis(_col(ms))
-
-
 def display_date(date: str | Column = "date", pattern: str = "dd/MM/yyyy") -> Column:
     """A date rendered with a chart pattern (``dd/MM/yyyy`` or ``yyyy/MM/dd``)."""
     return F.date_format(_col(date), pattern)

@@ -30,10 +30,14 @@ def approx_close_quantiles(bars: DataFrame, probabilities: list[float] | None =
     return q.select(F.inline(pairs)).select("probability", "close")
 
 
-def approx_distinct_tickers_by_year(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct tickers trading in each year (HyperLogLog++)."""
+def approx_distinct_tickers_by_year(bars: DataFrame) -> DataFrame:
+    """Distinct tickers trading in each year.
+
+    Each map task sends a ticker and year once, so the exact count costs less
+    than a sketch of useful accuracy.
+    """
     dated = bars.select("ticker", year_label(trading_date("time")).alias("year")).where(F.col("year").isNotNull())
-    return dated.groupBy("year").agg(F.approx_count_distinct("ticker", rsd).alias("tickers"))
+    return dated.groupBy("year").agg(F.count_distinct("ticker").alias("tickers"))
 
 
 def heavy_volume_tickers(bars: DataFrame, phi: float = 0.01) -> DataFrame:

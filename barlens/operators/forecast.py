@@ -15,6 +15,7 @@ last bar's fitted close carried forward; it claims no predictive skill.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -29,8 +30,11 @@ from barlens.schema import BAR_COLUMNS
 FEATURES = ["open", "high", "low", "volume"]
 LABEL = "close"
 
-# Relative cut-off of the pseudo-inverse on the standardized moment matrix.
-RCOND = 1e-10
+# Smallest variance of a direction, relative to the largest, that the first pass
+# over the moments resolves, and the share of it below which the second pass
+# takes the direction for constant.
+FLOOR = 1e-17
+CONSTANT = 1e-6
 
 
 def complete_row(bars: DataFrame, subset: list[str] | None = None) -> F.Column:
@@ -57,11 +61,10 @@ def training_row_counts(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker").agg(F.count_if(complete_row(bars)).alias("training_rows"))
 
 
-def _moment_columns() -> list:
-    vars_ = FEATURES + [LABEL]
+def _moment_columns(names: list[str]) -> list:
     cols = [F.count(F.lit(1)).alias("n")]
-    cols += [F.avg(F.col(v).cast("double")).alias(f"m_{v}") for v in vars_]
-    for a, b in combinations_with_replacement(vars_, 2):
+    cols += [F.avg(F.col(v).cast("double")).alias(f"m_{v}") for v in names]
+    for a, b in combinations_with_replacement(names, 2):
         cols.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c_{a}_{b}"))
     return cols
 
@@ -75,64 +78,67 @@ def _last_bar() -> F.Column:
     return F.max(dated).alias("last")
 
 
-def ticker_moments(training: DataFrame) -> DataFrame:
-    """One row per ticker: n, means, co-moments and the last dated bar."""
-    return training.groupBy("ticker").agg(*_moment_columns(), _last_bar())
+def _matrices(names: list[str]):
+    """A function from rows of :func:`_moment_columns` to their means and covariance matrices.
 
-
-def _batch_solver(features: list[str], label: str, rcond: float):
-    """A ``mapInPandas`` function solving the per-ticker systems of a batch.
-
-    Built as a closure over plain values and numpy/pandas only, so Spark
-    ships it to the Python workers by value: they need no copy of this
+    Like all functions for Python workers here it closes over plain values
+    only, so Spark ships it by value and the workers need no copy of this
     package.
     """
-    k = len(features)
-    names = features + [label]
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = len(pdf)
-        cov = np.zeros((m, k + 1, k + 1))
-        for a, b in pairs:
-            vals = pdf[f"c_{a}_{b}"].to_numpy(dtype=float)
-            cov[:, names.index(a), names.index(b)] = vals
-            cov[:, names.index(b), names.index(a)] = vals
-        means = np.stack([pdf[f"m_{v}"].to_numpy(dtype=float) for v in names], axis=1)
-        out = np.full((m, k + 1), np.nan)
-        fitted = np.full(m, np.nan)
-        last_x = pdf[[f"last_{f}" for f in features]].to_numpy(dtype=float)
-        for i in range(m):
-            sxx = cov[i, :k, :k]
-            sxy = cov[i, :k, k]
-            scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
-            live = scale > 0
-            beta = np.zeros(k)
-            if live.any():
-                # Standardized normal equations; the pseudo-inverse gives the
-                # minimum-norm solution, whose fitted values are unique.
-                s = scale[live]
-                corr = sxx[np.ix_(live, live)] / np.outer(s, s)
-                beta[live] = (np.linalg.pinv(corr, rcond=rcond, hermitian=True) @ (sxy[live] / s)) / s
-            out[i, 0] = means[i, k] - beta @ means[i, :k]
-            out[i, 1:] = beta
-            if not np.isnan(last_x[i]).any():
-                fitted[i] = means[i, k] + beta @ (last_x[i] - means[i, :k])
-        result = {"ticker": pdf["ticker"].to_numpy(), "n_rows": pdf["n"].to_numpy(dtype="int64"), "intercept": out[:, 0]}
-        for j, f in enumerate(features):
-            result[f"coef_{f}"] = out[:, j + 1]
-        result["fitted_last"] = fitted
-        result["last_date"] = pdf["last_date"].to_numpy()
-        for j, f in enumerate(features):
-            result[f"last_{f}"] = last_x[:, j]
-        return pd.DataFrame(result)
-
-    def solve_batches(batches):
+    places = list(combinations_with_replacement(range(len(names)), 2))
+
+    def matrices(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        cov = np.zeros((len(pdf), len(names), len(names)))
+        for i, j in places:
+            cov[:, i, j] = cov[:, j, i] = pdf[f"c_{names[i]}_{names[j]}"].to_numpy(dtype=float)
+        return pdf[[f"m_{v}" for v in names]].to_numpy(dtype=float), cov
+
+    return matrices
+
+
+def _axes(features: list[str], floor: float):
+    """A ``mapInPandas`` function giving each ticker's ``center`` and the ``axes`` that make its features uncorrelated."""
+    matrices, k = _matrices(features), len(features)
+
+    def axes(batches):
         for pdf in batches:
-            if len(pdf):
-                yield solve(pdf)
+            means, cov = matrices(pdf)
+            found = []
+            for one in cov:
+                scale = np.sqrt(np.clip(np.diag(one), 0.0, None))
+                unit = np.divide(1.0, scale, out=np.zeros(k), where=scale > 0)
+                spread, turn = np.linalg.eigh(one * np.outer(unit, unit))
+                width = np.sqrt(np.maximum(spread, floor * max(spread.max(), 1.0)))
+                found.append(((turn / width).T * unit).ravel().tolist())
+            yield pd.DataFrame({"ticker": pdf["ticker"], "center": means.tolist(), "axes": found})
 
-    return solve_batches
+    return axes
+
+
+def _solver(features: list[str], constant: float):
+    """A ``mapInPandas`` function solving each ticker's system in its own axes."""
+    k = len(features)
+    matrices = _matrices([f"z{i}" for i in range(k)] + ["y"])
+
+    def solve(batches):
+        for pdf in batches:
+            means, cov = matrices(pdf)
+            last = pdf[[f"last_{f}" for f in features]].to_numpy(dtype=float)
+            rows = []
+            for i, (mean, one) in enumerate(zip(means, cov, strict=True)):
+                axes, center = np.array(pdf["axes"].iloc[i]).reshape(k, k), np.array(pdf["center"].iloc[i])
+                spread, turn = np.linalg.eigh(one[:k, :k])
+                inverse = np.divide(1.0, spread, out=np.zeros(k), where=spread > constant)
+                weight = turn @ (inverse * (turn.T @ one[:k, k]))
+                level = mean[k] - weight @ mean[:k]
+                slope = weight @ axes
+                rows.append([level - slope @ center, *slope, level + weight @ (axes @ (last[i] - center))])
+            names = ["intercept", *(f"coef_{f}" for f in features), "fitted_last"]
+            out = pd.DataFrame(rows, columns=names, index=pdf.index, dtype=float)
+            kept = pdf[["last_date", *(f"last_{f}" for f in features)]]
+            yield pd.concat([pdf["ticker"], pdf["n"].rename("n_rows"), out, kept], axis=1)
+
+    return solve
 
 
 SOLUTION_SCHEMA = (
@@ -142,18 +148,31 @@ SOLUTION_SCHEMA = (
 )
 
 
-def fit_close_models(training: DataFrame) -> DataFrame:
-    """Per ticker: n_rows, intercept, four coefficients, the last bar and its fitted close."""
-    moments = ticker_moments(training)
-    flat = moments.select(
-        "*", *[F.col(f"last.{c}").alias(f"last_{c}") for c in ("date", "open", "high", "low", "volume")]
-    ).drop("last")
-    return flat.mapInPandas(_batch_solver(FEATURES, LABEL, RCOND), SOLUTION_SCHEMA)
+def fit_close_models(training: DataFrame, last_bar: bool = True) -> DataFrame:
+    """Per ticker: n_rows, intercept, four coefficients, the last bar and its fitted close.
+
+    Moments square the condition number of the features, so nearly collinear
+    prices are fitted in two passes: the first finds each ticker's axes, the
+    second takes the moments along them, where the system is well conditioned.
+    Directions without variance get no weight, so the fitted value is unique.
+    Without ``last_bar`` its columns are null, which saves a sort.
+    """
+    axes = training.groupBy("ticker").agg(*_moment_columns(FEATURES)).mapInPandas(
+        _axes(FEATURES, FLOOR), "ticker string, center array<double>, axes array<double>")
+    k = len(FEATURES)
+    offsets = [F.col(f).cast("double") - F.get("center", F.lit(j)) for j, f in enumerate(FEATURES)]
+    along = [reduce(lambda a, b: a + b, [F.get("axes", F.lit(i * k + j)) * offsets[j] for j in range(k)]).alias(f"z{i}") for i in range(k)]
+    turned = training.join(axes, "ticker").select("ticker", "date", *FEATURES, LABEL, F.col(LABEL).alias("y"), *along)
+    last = [_last_bar()] if last_bar else []
+    moments = turned.groupBy("ticker").agg(*_moment_columns([f"z{i}" for i in range(k)] + ["y"]), *last)
+    fields = {"date": "date"} | dict.fromkeys(FEATURES, "double")
+    shown = [(F.col(f"last.{c}") if last_bar else F.lit(None)).cast(t).alias(f"last_{c}") for c, t in fields.items()]
+    return moments.join(axes, "ticker").select("*", *shown).drop("last").mapInPandas(_solver(FEATURES, CONSTANT), SOLUTION_SCHEMA)
 
 
 def close_model_coefficients(bars: DataFrame) -> DataFrame:
     """Least-squares coefficients of close on same-day open, high, low, volume."""
-    return fit_close_models(training_rows(bars)).select(
+    return fit_close_models(training_rows(bars), last_bar=False).select(
         "ticker", "n_rows", "intercept", "coef_open", "coef_high", "coef_low", "coef_volume"
     )
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlens.operators import quality
 from barlens.plans.common import DATE_SQL
-from barlens.schema import BAR_COLUMNS
+from barlens.schema import BAR_COLUMNS, BAR_SCHEMA
 from barlens.session import new_output_dir
-from barlens.sources.tables import read_bars, spread
+from barlens.sources.tables import read_bars
 
 ALL_COLUMNS_SQL = ", ".join(BAR_COLUMNS)
 
@@ -64,20 +65,27 @@ def write_quarantine_split(bars: DataFrame, path: str) -> None:
     tagged.write.mode("overwrite").partitionBy("split").parquet(path)
 
 
+def _read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """One of the two tables; empty if no row belongs to it."""
+    schema = T.StructType([*BAR_SCHEMA.fields, *(T.StructField(n, t) for n, t in (
+        ("date", T.DateType()), ("reason", T.StringType()), ("split", T.StringType())))])
+    return spark.read.schema(schema).parquet(path).where(F.col("split") == split).drop("split")
+
+
 def read_clean_bars(spark: SparkSession, path: str) -> DataFrame:
     """The clean table written by :func:`write_quarantine_split`."""
-    return spark.read.parquet(f"{path}/split=clean").drop("reason")
+    return _read_split(spark, path, "clean").drop("reason")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows, each with its first defect as ``reason``."""
-    return spark.read.parquet(f"{path}/split=quarantine").select(*BAR_COLUMNS, "reason")
+    return _read_split(spark, path, "quarantine").select(*BAR_COLUMNS, "reason")
 
 
 def quarantine_bad_bars(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Split the bars into a clean table and a quarantine; returns the quarantine."""
     path = path or new_output_dir(spark, "quarantine")
-    write_quarantine_split(spread(read_bars(spark, root)), path)
+    write_quarantine_split(read_bars(spark, root), path)
     return read_quarantine(spark, path)
 
 

@@ -16,44 +16,50 @@ from pyspark.sql import functions as F
 
 from barlens.functions.dates import daily_file_name, file_stamp, stamp_label
 from barlens.schema import INCREMENT_COLUMNS, INCREMENT_SCHEMA
+from barlens.sources.files import line_records
 
 
-def with_file_columns(records: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``file_time`` from the file each record came from."""
-    return records.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        *INCREMENT_COLUMNS,
-    )
+def with_file_columns(lines: DataFrame) -> DataFrame:
+    """The records of JSON Lines, with ``file_name``, ``file_time`` and ``file_path`` of the file each came from."""
+    files = {"file_name": "file_name", "file_time": "file_modification_time", "file_path": "file_path"}
+    tagged = lines.select("value", *(F.col(f"_metadata.{c}").alias(name) for name, c in files.items()))
+    return line_records(tagged, INCREMENT_SCHEMA, list(files))
 
 
-def read_daily_files(spark: SparkSession, pattern: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Every landed delivery matching ``pattern``, in table form."""
-    return with_file_columns(spark.read.schema(INCREMENT_SCHEMA).option("mode", mode).json(pattern))
+def read_daily_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every landed delivery matching ``pattern``, in table form; a malformed line fails the job."""
+    return with_file_columns(spark.read.text(pattern))
 
 
-def read_day_file(spark: SparkSession, landing: str, day: _dt.date, mode: str = "FAILFAST") -> DataFrame:
+def read_day_file(spark: SparkSession, landing: str, day: _dt.date) -> DataFrame:
     """All deliveries of one day's file under ``landing`` (a folder or folder glob).
 
     Raises FileNotFoundError when the day has no file.
     """
     pattern = f"{landing.rstrip('/')}/{daily_file_name(day)}"
     try:
-        return read_daily_files(spark, pattern, mode)
+        return read_daily_files(spark, pattern)
     except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no increment file for {day.isoformat()} under {landing}") from e
 
 
+def _one_delivery(quotes: DataFrame, pick) -> DataFrame:
+    """The rows of one delivery of each file; deliveries of the same time differ by ``file_path``, if there is one."""
+    mark = [c for c in ("file_time", "file_path") if c in quotes.columns]
+    chosen = quotes.groupBy("file_name").agg(pick(F.struct(*mark)).alias("one")).select("file_name", "one.*")
+    return quotes.join(chosen, ["file_name", *mark], "left_semi")
+
+
 def latest_delivery(quotes: DataFrame) -> DataFrame:
     """Keep, for each file name, only the rows of its latest delivery."""
-    newest = quotes.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
-    return quotes.join(newest, ["file_name", "file_time"], "left_semi")
+    return _one_delivery(quotes, F.max)
 
 
 def first_delivery(quotes: DataFrame) -> DataFrame:
     """Keep, for each file name, only the rows of its first delivery."""
-    oldest = quotes.groupBy("file_name").agg(F.min("file_time").alias("file_time"))
-    return quotes.join(oldest, ["file_name", "file_time"], "left_semi")
+    return _one_delivery(quotes, F.min)
 
 
 def stamped(quotes: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlens.schema import BAR_SCHEMA, INDUSTRY_SCHEMA, LISTING_SCHEMA, QUOTE_SCHEMA
-from barlens.session import parallelism
 
 
 def _path(root: str, name: str) -> str:
@@ -38,23 +37,6 @@ def read_daily_quotes(spark: SparkSession, root: str, name: str = "daily_quotes"
     return spark.read.parquet(_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a freshly read table over the cluster when it has fewer splits than cores.
-
-    For jobs that serialize every row to text (exports, array files). A
-    large table already has many splits and is left alone; a small one
-    (say a single Parquet row group) would otherwise be serialized, and
-    later re-read, by one task. Call it on a scan: on a plan with shuffles
-    the partition count is only known after running them.
-    """
-    want = min_partitions or parallelism(df.sparkSession)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # the split count is not visible from a remote session
-    return df.repartition(want) if splits < want else df
-
-
 def read_ticker_histories(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
     """Per-ticker history folders (``<root>/ticker=<T>/...``) as one tagged table.
 

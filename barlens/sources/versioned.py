@@ -40,7 +40,9 @@ class VersionedTable:
     def _committed(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_ENTRY_SCHEMA).json(self._entries())
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def resolve(self, version: int | None = None) -> tuple[int, str] | None:
@@ -77,7 +79,9 @@ class VersionedTable:
         """All committed versions, oldest first."""
         try:
             rows = self.spark.read.schema(_ENTRY_SCHEMA).json(self._entries()).select("version").distinct().collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(int(r[0]) for r in rows)
 

@@ -36,18 +36,18 @@ FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), False)])
 
 
 def daily_file_stream(spark: SparkSession, pattern: str, max_files: int | None = None,
-                      max_file_age: str = "365d") -> DataFrame:
+                      max_file_age: str = "36500d") -> DataFrame:
     """A stream of increment records with ``file_name`` and ``file_time``.
 
     New files are picked up in modification-time order; ``max_files``
     bounds the files per micro-batch. Files older than ``max_file_age``
-    (relative to the newest file seen) are ignored after the first batch,
-    which bounds the source's memory of seen files.
+    (relative to the newest file seen) would be ignored after the first
+    batch; the default of a century leaves none out.
     """
-    reader = spark.readStream.schema(INCREMENT_SCHEMA).option("mode", "FAILFAST").option("maxFileAge", max_file_age)
+    reader = spark.readStream.option("maxFileAge", max_file_age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return with_file_columns(reader.json(pattern))
+    return with_file_columns(reader.text(pattern))
 
 
 class IncrementalJob:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barlens.operators import forecast
@@ -150,3 +151,18 @@ def test_forecast_job_publishes_and_reports(spark, sf001, tmp_out):
     assert glob.glob(f"{tmp_out}/serving/{ticker.lower()}_predicted_prices/*.parquet")
     lines = open(glob.glob(f"{tmp_out}/report/part-*")[0], encoding="utf-8").read().splitlines()
     assert lines[0] == "Ticker | Date | Predicted_Close" and len(lines) == 31
+
+
+@pytest.mark.parametrize("noise", [3e-4, 3e-6])
+def test_nearly_flat_bars_match_a_direct_least_squares_solution(spark, noise):
+    rng = np.random.default_rng(5)
+    base = 20 + rng.normal(size=6000)
+    prices = np.stack([base + noise * rng.normal(size=6000) for _ in range(3)], axis=1)
+    close = prices @ [0.7, 0.2, 0.1] + 1e-7 * rng.normal(size=6000)
+    volume = rng.integers(1000, 9000, 6000)
+    pdf = pd.DataFrame(prices, columns=["open", "high", "low"]).assign(close=close, volume=volume, ticker="AAA", time="2024-01-02T00:00:00")
+    got = forecast.fit_close_models(forecast.training_rows(spark.createDataFrame(pdf))).first()
+    x = np.column_stack([prices - prices.mean(0), volume - volume.mean()])
+    want = np.linalg.lstsq(x / x.std(0), close - close.mean(), rcond=None)[0] / x.std(0)
+    assert np.allclose([got.coef_open, got.coef_high, got.coef_low], want[:3], atol=1e-2 if noise < 1e-5 else 1e-4)
+    assert abs(got.fitted_last - (close.mean() + want @ ([got.last_open, got.last_high, got.last_low, got.last_volume] - np.array([*prices.mean(0), volume.mean()])))) < 1e-6
