@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from barlens.llm.hashing import pieces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE = 8 << 20  # bytes of text whose distinct parts are encoded together
+WHITE = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+PIECE = 16 << 20  # bytes of text whose distinct parts are encoded together
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -77,14 +78,21 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = True)
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
+def cut_words(text: str) -> list[str]:
+    """The text cut before each single space that stands between two words."""
+    near = [c for c in WHITE if c in text]
+    if "\0" in text or text[:1] == " " or text[-1:] == " " or any(f"{c} " in text or f" {c}" in text for c in near):
+        return re.split(r"(?<=\S)(?= \S)", text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 def encode_piece(tokenizer, texts: list[str], offsets: bool) -> list[pa.Array]:
     """The ids of each text, and the character offsets if asked for.
 
     Texts are cut before each single space between two words, where the split
     pattern always starts a new match. Each distinct part is encoded once.
     """
-    cut = re.compile(r"(?<=\S)(?= \S)").split
-    parts = [cut(t) for t in texts]
+    parts = [cut_words(t) for t in texts]
     index: dict[str, int] = {}
     code = np.array([index.setdefault(x, len(index)) for row in parts for x in row], np.int64)
     found = (tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast)(list(index), add_special_tokens=False)
@@ -113,19 +121,35 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     are whole again. Null ids count as none; an id outside the vocabulary is
     an error.
     """
-    table = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    longest = max(ranks.values(), default=-1) + 1
+    table = [b""] * longest
+    for token, rank in ranks.items():
+        table[rank] = token
+    shared = tokens.sparkSession.sparkContext.broadcast(table)
 
     def decode(batches):
-        token = table.value
+        size = np.array([len(x) for x in shared.value], np.int64)
+        first, flat = np.cumsum(size) - size, np.frombuffer(b"".join(shared.value), np.uint8)
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                rows = [ids or () for ids in part.column("ids").to_pylist()]
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                n = pa.compute.list_value_length(part.column("ids")).fill_null(0).to_numpy().astype(np.int64)
+                ids = part.column("ids").flatten().to_numpy()
+                if len(ids) and (ids.min() < 0 or not size[ids].all()):
+                    raise ValueError("an id is not in the vocabulary")
+                long = size[ids]
+                ends = np.concatenate(([0], np.cumsum(long)))
+                text = flat[np.arange(ends[-1]) + np.repeat(first[ids] - ends[:-1], long)]
+                places = np.concatenate(([0], np.cumsum(n)))
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array(map(len, rows), pa.int64()),
-                    pa.array([np.asarray(ids, "<u4").tobytes() for ids in rows], pa.binary()),
-                    pa.array([b"".join(map(token.__getitem__, ids)) for ids in rows], pa.binary()),
+                    part.column("doc_id"), pa.array(n), _binary(ids.astype("<u4").view(np.uint8), places * 4), _binary(text, ends[places]),
                 ], ["doc_id", "n_tokens", "packed", "bytes"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return tokens.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, n_tokens long, packed binary, bytes binary")
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column of consecutive slices of ``data``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
