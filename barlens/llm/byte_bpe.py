@@ -131,8 +131,8 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         size = np.array([len(x) for x in shared.value], np.int64)
         first, flat = np.cumsum(size) - size, np.frombuffer(b"".join(shared.value), np.uint8)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 32):
+                part = batch.slice(at, 32)
                 n = pa.compute.list_value_length(part.column("ids")).fill_null(0).to_numpy().astype(np.int64)
                 ids = part.column("ids").flatten().to_numpy()
                 if len(ids) and (ids.min() < 0 or not size[ids].all()):
