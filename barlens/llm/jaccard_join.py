@@ -25,6 +25,7 @@ TOKEN_BITS = 47
 SIGNATURE = 8  # longs of 64 parity bits
 COMMON_PIECE = 16 << 20
 COMMON_COUNT, COMMON_SHARE = 8, 1 / 512  # a token in that many texts of a piece comes last in every set
+POPULAR = 8  # sets that hold a token which counts as popular
 BLOCK_RATIO = 4  # largest to smallest number of remaining tokens in a block of an index list
 
 
@@ -158,11 +159,32 @@ def bridging_pairs(sets: DataFrame) -> DataFrame:
     return ends.where(_near("l_", "h_")).select(F.col("l_set").alias("a"), F.col("h_set").alias("b"))
 
 
+def with_rarity(sets: DataFrame) -> DataFrame:
+    """The sets with ``rare``: how many of their prefix tokens few other sets hold.
+
+    Among near copies the set with the fewest of its own changes has the fewest
+    rare tokens, so it is similar to the most others.
+    """
+    sampled = sets.select(F.explode("prefix").alias("token")).where("token % 2 = 0").groupBy("token").count()
+    popular = sets.sparkSession.sparkContext.broadcast(key_filter(sampled.where(F.col("count") >= POPULAR).select("token")))
+
+    def count(batches):
+        for batch in batches:
+            size = pa.compute.list_value_length(batch.column("prefix")).to_numpy()
+            tokens = batch.column("prefix").flatten().to_numpy().view(np.uint64)
+            rare = (tokens % np.uint64(2) == 0) & ~in_filter(popular.value, tokens)
+            n = np.bincount(np.repeat(np.arange(len(size)), size), rare, len(size)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.select(columns).columns, pa.array(n)], [*columns, "rare"])
+
+    columns = [c for c in sets.columns if c != "prefix"]
+    return sets.mapInArrow(count, ", ".join(f"{c} long" for c in [*columns, "rare"]))
+
+
 def representative_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with the first set of the same MinHash key, for two keys."""
+    """Each set with the least altered set of the same MinHash key, for two keys."""
     columns = ["set", "n", *SIGNED]
-    keyed = sets.select(F.explode(F.array("k0", "k2")).alias("key"), *columns)
-    heads = keyed.groupBy("key").agg(F.min(F.struct(*columns)).alias("head"))
+    keyed = with_rarity(sets).select(F.explode(F.array("k0", "k2")).alias("key"), "rare", *columns)
+    heads = keyed.groupBy("key").agg(F.min(F.struct("rare", *columns)).alias("head"))
     heads = heads.select(F.col("key").alias("h_key"), *(F.col(f"head.{c}").alias(f"h_{c}") for c in columns))
     both = keyed.join(heads, F.col("key") == F.col("h_key")).where((F.col("set") != F.col("h_set")) & _near("", "h_"))
     return both.select(F.col("h_set").alias("a"), F.col("set").alias("b"))
@@ -185,7 +207,7 @@ def index_pairs(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(tokens[keep]), pa.array(rest[keep]), *kept.columns], ["token", "rest", *columns])
 
     columns = ["set", "group", "n", *SIGNED]
-    posted = sets.mapInArrow(post, ", ".join(f"{c} long" for c in ("token", "rest", *columns)))
+    posted = sets.select("prefix", *columns).mapInArrow(post, ", ".join(f"{c} long" for c in ("token", "rest", *columns)))
 
     def block(rest: Column) -> Column:
         return F.floor(F.log(rest) / F.log(F.lit(BLOCK_RATIO)))
@@ -202,15 +224,26 @@ def index_pairs(sets: DataFrame) -> DataFrame:
     return both.select(F.least("a_set", "b_set").alias("a"), F.greatest("a_set", "b_set").alias("b"))
 
 
-def one_of_equal(sets: DataFrame, first: DataFrame) -> DataFrame:
-    """The rows of the first document of each set, and few others: they are dropped by a filter of ids, without a shuffle."""
-    ids = sets.sparkSession.sparkContext.broadcast(key_filter(first.select("doc_id")))
+def split_rows(sets: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` is among the keys, with few others, and the rest: split by a filter, without a shuffle."""
+    bitmap = sets.sparkSession.sparkContext.broadcast(key_filter(keys))
+
+    def part(inside):
+        def keep(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(in_filter(bitmap.value, batch.column(column).to_numpy().view(np.uint64)) == inside))
+
+        return sets.mapInArrow(keep, sets.schema)
+
+    return part(True), part(False)
 
-    def keep(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(in_filter(ids.value, batch.column("doc_id").to_numpy().view(np.uint64))))
 
-    return sets.mapInArrow(keep, sets.schema)
+def with_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with ``group``, their component so far; only linked sets are shuffled."""
+    groups = connected_components(links).select(F.col("id").alias("set"), F.col("component").alias("_component"))
+    linked, single = split_rows(sets, "set", groups.select("set"))
+    linked = linked.join(groups, "set", "left").withColumn("group", F.coalesce("_component", "set")).drop("_component")
+    return linked.unionByName(single.withColumn("group", F.col("set")))
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -226,12 +259,10 @@ def similar_components(docs: DataFrame) -> DataFrame:
     described = saved(describe_sets(rows))
     full = described.where("n > 0")
     first = saved(full.groupBy("set").agg(F.min("doc_id").alias("doc_id")))
-    sets = one_of_equal(full, first)
+    sets, _ = split_rows(full, "doc_id", first.select("doc_id"))
     links = saved(similar_pairs(rows, first, representative_pairs(sets)))
     for candidates in (bridging_pairs, index_pairs):
-        groups = connected_components(links).select(F.col("id").alias("set"), F.col("component").alias("_component"))
-        grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("_component", "set"))
-        links = saved(links.union(similar_pairs(rows, first, candidates(grouped))))
+        links = saved(links.union(similar_pairs(rows, first, candidates(with_groups(sets, links)))))
     groups = connected_components(links).withColumnRenamed("id", "set")
     whole = first.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     heads = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
