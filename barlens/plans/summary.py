@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlens.functions.dates import stamp_label
+from barlens.functions.dates import stamp_label, to_date_value
 from barlens.operators.incremental import summary_order, rolling_summary, summary_versions
 from barlens.schema import SUMMARY_SCHEMA
 from barlens.sources.daily_files import increment_for_day, read_day_file
@@ -16,7 +16,7 @@ from barlens.sources.versioned import VersionedTable
 SUMMARY_PART = "summary"
 
 
-def run_daily_summary(spark: SparkSession, landing: str, store: str, day: _dt.date | None = None,
+def run_daily_summary(spark: SparkSession, landing: str, store: str, day: _dt.date | str | None = None,
                       keep: int = 5, unit: str = "rows") -> DataFrame:
     """Apply one day's increment file to the stored summary and publish a new version.
 
@@ -26,7 +26,7 @@ def run_daily_summary(spark: SparkSession, landing: str, store: str, day: _dt.da
     file is an empty increment); a missing summary counts as empty.
     Returns the new summary in summary order.
     """
-    day = day or (_dt.date.today() - _dt.timedelta(days=1))
+    day = to_date_value(day or _dt.date.today() - _dt.timedelta(days=1))
     deliveries = read_day_file(spark, landing, day)
     increment = increment_for_day(deliveries, day)
     table = VersionedTable(spark, store)

@@ -13,7 +13,10 @@ def _path(root: str, name: str) -> str:
 
 
 def read_bars(spark: SparkSession, root: str, name: str = "stock_bars") -> DataFrame:
-    """The enriched bar table (sixteen columns, declared schema)."""
+    """The enriched bar table (sixteen columns, declared schema).
+
+    A table landed in partitions has their ``year``, too.
+    """
     return spark.read.schema(BAR_SCHEMA).parquet(_path(root, name))
 
 

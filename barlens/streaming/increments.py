@@ -27,7 +27,7 @@ from barlens.functions.prices import is_present, share_of_total
 from barlens.operators.incremental import summary_order, rolling_summary
 from barlens.schema import INCREMENT_SCHEMA, SUMMARY_SCHEMA
 from barlens.sources.daily_files import first_delivery, stamped, with_file_columns
-from barlens.sources.serving import ServingTarget, publish_overwrite
+from barlens.sources.serving import ServingTarget, publish_overwrite, read_serving
 from barlens.sources.versioned import VersionedTable
 
 FILES_PART = "files"
@@ -188,3 +188,15 @@ def summary_job(keep: int = 5, unit: str = "rows") -> IncrementalJob:
         return rolling_summary(state, inc, stamps, keep, unit)
 
     return IncrementalJob("stocks_summary", SUMMARY_SCHEMA, merge, lambda s: s.orderBy(*summary_order()))
+
+
+def follow_increments(spark: SparkSession, stream: str, pattern: str, store: str, checkpoint: str, output: str) -> DataFrame:
+    """Apply the increment files that have landed since the last run, and return the published dataset.
+
+    ``stream`` is ``industry_volume``, ``volume_heatmap``, ``top_closes`` or
+    ``summary``; ``output`` is the folder of the published datasets.
+    """
+    jobs = {"industry_volume": INDUSTRY_VOLUME, "volume_heatmap": VOLUME_HEATMAP, "top_closes": top_close_job(), "summary": summary_job()}
+    target = ServingTarget(output)
+    run_stream(spark, jobs[stream], pattern, store, checkpoint, target)
+    return read_serving(spark, target, jobs[stream].name)
