@@ -1,10 +1,11 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared as sets of character shingles. The MinHash sketch of each
-distinct line is cut into overlapping bands;
-lines with a common band are compared exactly, and similar lines form
-components by distributed union-find. The first line of each component stays.
-All steps are SQL functions over DataFrames.
+distinct line is cut into bands, and lines with a common band are candidates.
+They are first compared with the most frequent line of their band; then all
+lines of a band that this hasn't linked are compared with each other. Similar
+lines form components by distributed union-find, and the first line of each
+component stays. All steps are SQL functions over DataFrames.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from barlens.llm.host_rules import WHITE
 
 SHINGLE = 8  # characters
 MIN_PERCENT = 80  # similarity of two lines
-SKETCH = 8  # MinHash values
-BANDS = ((0, 1), (2, 3), (4, 5), (6, 7), (1, 4), (3, 6))  # values that form a band; 99 % of the pairs at the limit share one
-MIN_EQUAL = 4  # equal values of two lines worth comparing; 99 % of the pairs at the limit have as many
+BANDS = 8  # of two MinHash values each; 99.97 % of the pairs at the limit share one
+MIN_EQUAL = 7  # equal values of two lines worth comparing; 99.98 % of the pairs at the limit have as many
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
@@ -32,48 +32,64 @@ def line_rows(docs: DataFrame) -> DataFrame:
 
 
 def shingle_hashes(wide: Column, size: Column) -> Column:
-    """Hashes of all runs of ``SHINGLE`` characters of a UTF-16 text of ``size`` characters; one of all of a shorter text."""
+    """Short hashes of all runs of ``SHINGLE`` characters of a UTF-16 text of ``size`` characters; one of all of a shorter text."""
     last = F.greatest(size - SHINGLE, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(wide, i * 2 + 1, F.lit(2 * SHINGLE))))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(F.substring(wide, i * 2 + 1, F.lit(2 * SHINGLE))))
 
 
 def line_sketches(rows: DataFrame) -> DataFrame:
-    """``(key, m0, m1, ...)``: the MinHash sketch of each distinct line of ``(key, wide)``.
+    """``(key, mark, bands)``: the MinHash sketch of each distinct line of ``(key, wide)``.
 
-    Value j is the smallest shingle hash after turning its bits by j bytes, so
-    one hash serves all values. Shingles are aggregated where they arise.
+    Band j has the smallest and the largest shingle hash after turning its bits
+    by j bytes, so one hash serves all values. ``mark`` has four bits of every
+    value. Shingles are aggregated where they arise.
     """
     last = F.greatest(F.octet_length("wide") - 2 * SHINGLE + 1, F.lit(1))
     places = rows.select("key", "wide", F.explode(F.sequence(F.lit(1), last, F.lit(2))).alias("at"))
     hashes = places.select("key", F.xxhash64(F.substring("wide", F.col("at"), F.lit(2 * SHINGLE))).alias("h"))
-    turned = [F.shiftleft("h", 8 * j).bitwiseOR(F.shiftrightunsigned("h", 64 - 8 * j)) if j else F.col("h") for j in range(SKETCH)]
-    return hashes.groupBy("key").agg(*(F.min(h).alias(f"m{j}") for j, h in enumerate(turned)))
+    turned = [F.shiftleft("h", 8 * j).bitwiseOR(F.shiftrightunsigned("h", 64 - 8 * j)) if j else F.col("h") for j in range(BANDS)]
+    values = hashes.groupBy("key").agg(*(pick(h).alias(f"{name}{j}") for j, h in enumerate(turned) for name, pick in (("low", F.min), ("high", F.max))))
+    marks = [F.shiftleft(F.col(f"{name}{j}").bitwiseAND(15), 8 * j + at) for j in range(BANDS) for name, at in (("low", 0), ("high", 4))]
+    bands = F.array(*(F.xxhash64(F.lit(j), f"low{j}", f"high{j}") for j in range(BANDS)))
+    return values.select("key", reduce(Column.bitwiseOR, marks).alias("mark"), bands.alias("bands"))
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs of distinct lines ``(a, b)`` that are neighbours in a band and have ``MIN_EQUAL`` equal sketch values.
+def _alike(a: str, b: str) -> Column:
+    """Whether two marks agree in ``MIN_EQUAL`` values."""
+    x = F.col(a).bitwiseXOR(F.col(b))
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111))
+    return F.bit_count(x) <= 2 * BANDS - MIN_EQUAL
 
-    Lines of one band are ordered by a further value, which brings similar
-    lines together; so a band of any size gives one pair per line at most.
-    """
-    bands = [F.struct(F.xxhash64(F.lit(i), f"m{a}", f"m{b}").alias("band"), F.col(f"m{(b + 1) % SKETCH}").alias("next")) for i, (a, b) in enumerate(BANDS)]
-    marks = [F.shiftleft(F.col(f"m{j}").bitwiseAND(255), 8 * j) for j in range(SKETCH)]
-    rows = lines.select("key", reduce(Column.bitwiseOR, marks).alias("mark"), F.explode(F.array(*bands)).alias("in")).select("key", "mark", "in.*")
-    inside = Window.partitionBy("band").orderBy("next", "key")
-    near = rows.select("key", F.lag("key").over(inside).alias("other"), F.lag("mark").over(inside).bitwiseXOR(F.col("mark")).alias("differ"))
-    equal = reduce(Column.__add__, [(F.shiftright("differ", 8 * j).bitwiseAND(255) == 0).cast("int") for j in range(SKETCH)])
-    return near.where((F.col("other") != F.col("key")) & (equal >= MIN_EQUAL)).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+
+def leading_pairs(lines: DataFrame) -> DataFrame:
+    """Each line with the most frequent line of each of its bands: the one that altered copies most likely stem from."""
+    rows = lines.select("key", "mark", "n", F.explode("bands").alias("band"))
+    lead = F.max(F.struct("n", "key", "mark")).over(Window.partitionBy("band"))
+    near = rows.select("key", "mark", lead.alias("lead")).select("key", "mark", F.col("lead.key").alias("other"), F.col("lead.mark").alias("other_mark"))
+    return near.where((F.col("key") != F.col("other")) & _alike("mark", "other_mark")).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+
+
+def remaining_pairs(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs of lines that share a band and that the links don't connect yet."""
+    groups = connected_components(links).toDF("key", "component")
+    rows = lines.select("key", "mark", "bands").join(groups, "key", "left")
+    rows = rows.select("key", "mark", F.coalesce("component", "key").alias("group"), F.explode("bands").alias("band"))
+    more = rows.toDF("b", "b_mark", "b_group", "band")
+    both = rows.join(more, "band").where((F.col("group") < F.col("b_group")) & _alike("mark", "b_mark"))
+    return both.select(F.col("key").alias("a"), "b").distinct()
 
 
 def similar_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of ``MIN_PERCENT`` percent or more."""
+    pairs = saved(pairs)
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
     places = lines.join(needed, "key").groupBy(F.col("place.doc_id").alias("id")).agg(F.collect_list(F.struct("place.line_no", "key")).alias("wanted"))
     texts = docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id"))
     texts = texts.select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("one"))
     texts = texts.select("one.key", F.encode(F.btrim(F.get("all", F.col("one.line_no")), F.lit(WHITE)), "UTF-16BE").alias("wide"))
     sets = texts.select("key", F.array_distinct(shingle_hashes(F.col("wide"), (F.octet_length("wide") / 2).cast("int"))).alias("set"))
-    both = pairs.join(sets.withColumnsRenamed({"key": "a", "set": "set_a"}), "a").join(sets.withColumnsRenamed({"key": "b", "set": "set_b"}), "b")
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("n"), (F.size("set_a") + F.size("set_b")).alias("total"))
     return common.where(100 * F.col("n") >= MIN_PERCENT * (F.col("total") - F.col("n"))).select("a", "b")
 
@@ -87,10 +103,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = line_rows(docs)
     keyed = rows.select("doc_id", "line_no", F.xxhash64("line").alias("key"), F.encode("line", "UTF-16BE").alias("wide"))
-    first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
+    first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("n"))
     lines = saved(first.join(line_sketches(keyed), "key"))
-    links = similar_pairs(docs, lines, saved(candidate_pairs(lines)))
-    groups = connected_components(links)
+    links = saved(similar_pairs(docs, lines, leading_pairs(lines)))
+    groups = connected_components(links.union(similar_pairs(docs, lines, remaining_pairs(lines, links))))
     joined = groups.join(lines.select(F.col("key").alias("id"), "place"), "id")
     heads = joined.groupBy("component").agg(F.min("place").alias("head"))
     moved = groups.join(heads, "component").select(F.col("id").alias("key"), "head")

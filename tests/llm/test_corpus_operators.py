@@ -135,6 +135,34 @@ def test_repeated_lines(spark, none):
     assert fuzzy_lines.remove_repeated_lines(none).count() == 0
 
 
+def first_of_similar(lines):
+    """The numbers of the lines that are linked to an earlier one, by comparing all pairs."""
+    n = fuzzy_lines.SHINGLE
+    sets = [{x[i : i + n] for i in range(max(1, len(x) - n + 1))} for x in lines]
+    head = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if head[a] != head[b] and 100 * len(sets[a] & sets[b]) >= fuzzy_lines.MIN_PERCENT * len(sets[a] | sets[b]):
+                low, high = sorted((head[a], head[b]))
+                head = [low if h == high else h for h in head]
+    return {i for i, h in enumerate(head) if h != i}
+
+
+def test_near_copies_among_lines_of_one_template(spark):
+    rng = random.Random(3)
+    pool = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3000)]
+    lines = []
+    for _ in range(300):
+        own = rng.sample(pool, 4)
+        line = f"Your order {own[0]} was handed to the carrier and will reach {own[1]} within three working days, {own[2]} {own[3]}"
+        lines += [line, line.replace(own[3], rng.choice(pool))] if rng.random() < 0.4 else [line]
+    rng.shuffle(lines)
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    expected = first_of_similar(lines)
+    assert 80 < len(expected) < 200
+    assert {r.doc_id for r in fuzzy_lines.repeated_lines(table).collect()} == expected
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
