@@ -129,9 +129,10 @@ def test_quality_measures(docs, none, texts):
 def test_repeated_lines(spark, none):
     base = "The committee met on Tuesday to discuss the new budget for the public library and its opening hours"
     rows = [(1, f"{base}\nshort\n\nown line one"), (2, f"{base}.\nanother line of this text"), (3, base), (4, "short\nowl"), (5, None), (6, ""), (7, "\n \n")]
+    rows += [(8, "Opening hours of the reading room are on the notice board."), (9, "Opening hours of the reading zoom are on the notice board.")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: r.text for r in fuzzy_lines.remove_repeated_lines(table).collect()}
-    assert kept == {1: rows[0][1], 2: "another line of this text", 4: "owl", 5: None, 6: "", 7: "\n \n"}
+    assert kept == {1: rows[0][1], 2: "another line of this text", 4: "owl", 5: None, 6: "", 7: "\n \n", 8: rows[7][1]}
     assert fuzzy_lines.remove_repeated_lines(none).count() == 0
 
 
