@@ -4,7 +4,8 @@ The items stand in a BM25 inverted index whose posting lists are cut into
 blocks with their largest impact. Every passage of every document is a query;
 block-max WAND finds all items above the score threshold and skips blocks that
 cannot reach it. What it finds is then verified by the word overlap with both
-the item's question and its answer.
+the item's question and its answer, or with nearly the whole item: one altered
+word can spoil all triples of a short answer.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from barlens.llm.hashing import pieces, words
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.5  # of the score that the item itself gets
 MIN_OVERLAP = 0.5  # of the word triples of the question, and of the answer
+MIN_WHOLE = 0.75  # of the word triples of the whole item, if the answer differs
 TRIPLE = 3
 BLOCK = 16  # items in a block of a posting list
 INDEX_BYTES = 32 << 20  # benchmark text in one broadcast index; more items are searched in turns
@@ -55,7 +57,7 @@ class ItemIndex:
         self.ids, self.parts, bags = [], [], []
         for item, text in sorted((i, t) for i, t in items if i is not None and t and t.split()):
             self.ids.append(item)
-            self.parts.append([triples(hashed(x)) for x in question_and_answer(text)])
+            self.parts.append([triples(hashed(x)) for x in (*question_and_answer(text), text)])
             bags.append(Counter(hashed(text)))
         df = Counter(t for bag in bags for t in bag)
         mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags))
@@ -137,11 +139,11 @@ class ItemIndex:
         mass = np.bincount(group, np.tile(self.impacts[at], 2))
         return np.unique(keys[mass >= MIN_SCORE / 2 - 1e-9] // len(self.ids))
 
-    def overlaps(self, item: int, passage: list[int]) -> tuple[float, float]:
-        """The shares of the question's and of the answer's word triples in the passage."""
+    def overlaps(self, item: int, passage: list[int]) -> tuple[float, float, float]:
+        """The shares of the question's, the answer's and the whole item's word triples in the passage."""
         held = {n: {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)} for n in range(1, TRIPLE + 1)}
         shares = [sum(x in held[len(x)] for x in part) / len(part) if part else 1.0 for part in self.parts[item]]
-        return shares[0], shares[1]
+        return shares[0], shares[1], shares[2]
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -182,8 +184,8 @@ def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
                 text = int(doc[start])
                 passage = hashes[start : min(start + 2 * half, first[text + 1])].tolist()
                 for item, score in index.search(set(passage)):
-                    shares = index.overlaps(item, passage)
-                    if min(shares) >= MIN_OVERLAP:
+                    *shares, whole = index.overlaps(item, passage)
+                    if min(shares) >= MIN_OVERLAP or whole >= MIN_WHOLE:
                         best[text, item] = max(best.get((text, item), (0.0,)), (min(1.0, score), *shares))
             ids = piece.column("doc_id")
             yield pa.RecordBatch.from_arrays([

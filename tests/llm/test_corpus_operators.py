@@ -198,10 +198,11 @@ def test_languages(spark, none):
 
 def test_benchmark_search(spark, docs, none, texts):
     items = [(1, "Which river runs through the old town? The green river does."), (2, "One two three four five six."), (3, None), (4, "")]
+    items.append((5, "Name the port where both northern kingdoms signed their treaty after the long winter war. Lund."))
     bench = spark.createDataFrame(items, "item_id long, text string")
     leak = f"{texts[2]} {items[0][1].upper()} {texts[3]}"
-    table = docs.select("doc_id", "text").union(spark.createDataFrame([(500, leak), (501, "which river runs through the old town, then")], "doc_id long, text string"))
-    assert [(r.doc_id, r.item_id) for r in decontaminate.find_items(table, bench).collect()] == [(500, 1)]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(500, leak), (501, "which river runs through the old town, then"), (502, f"{texts[3]} {items[4][1]}&&& {texts[2]}")], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_items(table, bench).collect()) == [(500, 1), (502, 5)]
     assert decontaminate.find_items(none, bench).count() == decontaminate.find_items(table, bench.limit(0)).count() == 0
     index, rng = decontaminate.ItemIndex([(i, t) for i, t in texts.items() if t]), random.Random(1)
     for _ in range(200):
