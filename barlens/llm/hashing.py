@@ -9,6 +9,7 @@ import pyarrow as pa
 
 PIECE_BYTES = 4 << 20  # text handled at once; a longer text is a piece of its own
 PIECE_ROWS = 1 << 15
+BLOCK_BYTES = 1 << 18  # bytes whose running sums are held at once
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
@@ -63,21 +64,30 @@ def words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]
 
 
 def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+    """A 64-bit hash of the bytes of each span; spans are in order and don't overlap.
+
+    The bytes are read in blocks, so the memory needed besides the result
+    doesn't grow with them. A span that runs over several blocks adds up.
+    """
+    out = np.zeros(len(starts), np.uint64)
     value = np.arange(1, 257, dtype=np.uint64)
     if lower:
         value[65:91] += np.uint64(32)
-    powers = np.full(len(raw), _BASE, np.uint64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    back = np.full(len(raw), pow(_BASE, -1, 1 << 64), np.uint64)
-    back[0] = 1
-    np.cumprod(back, out=back)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(value[raw] * powers, out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    powers, back = (np.full(min(len(raw), BLOCK_BYTES) + 1, x, np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+    for row in (powers, back):
+        row[0] = 1
+        np.cumprod(row, out=row)
+    for at in range(0, len(raw), BLOCK_BYTES):
+        block = raw[at : at + BLOCK_BYTES]
+        one = slice(np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(block)))
+        if one.start == one.stop:
+            continue
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value[block] * powers[: len(block)])))
+        low = np.maximum(starts[one] - at, 0)
+        part = (sums[np.minimum(ends[one] - at, len(block))] - sums[low]) * back[low]
+        part[:1] *= np.uint64(pow(_BASE, max(0, at - int(starts[one.start])), 1 << 64))
+        out[one] += part
+    return mixed(out + (ends - starts).astype(np.uint64))
 
 
 def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, host_rules, html_text, jaccard_join, language, ppm, repeats, url_rules
+from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, host_rules, html_text, jaccard_join, language, merkle, ppm, repeats, url_rules
 from barlens.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -89,3 +89,14 @@ def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return jaccard_join.similar_components(read_table(spark, root, "documents"))
+
+
+def row_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof of every document, tried on copies of which half have lost their line breaks."""
+    text = F.when(_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    copy = merkle.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    proofs = merkle.merkle_proofs(read_table(spark, root, "documents"), copy)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
