@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, host_rules, html_text, jaccard_join, language, merkle, ppm, repeats, url_rules
+from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, host_rules, html_text, jaccard_join, language, merkle, near_copies, ppm, repeats, url_rules
 from barlens.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -100,3 +100,9 @@ def row_proofs(spark: SparkSession, root: str) -> DataFrame:
     return proofs.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def first_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to; the first of each group is kept."""
+    found = near_copies.near_copies(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
