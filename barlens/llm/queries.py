@@ -10,10 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, host_rules, html_text, jaccard_join, language, merkle, near_copies, ppm, repeats, url_rules
+from barlens.llm import alignment, byte_bpe, decontaminate, fuzzy_lines, host_rules, html_text, jaccard_join, language, merkle, near_copies, ppm, repeats, url_rules
 from barlens.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _remainder(n: int) -> Column:
@@ -106,3 +107,12 @@ def first_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to; the first of each group is kept."""
     found = near_copies.near_copies(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a sentencepiece model correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_texts(read_table(spark, root, "documents"), os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
