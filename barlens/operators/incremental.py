@@ -21,6 +21,18 @@ def summary_order() -> list:
     return [F.col("date").desc(), F.col("ticker").asc_nulls_last(), F.col("time").asc_nulls_last()]
 
 
+def newest_rows(rows: DataFrame, keep: int = 5, unit: str = "rows") -> DataFrame:
+    """The first ``keep`` rows in summary order, or with ``unit='days'`` every row of the ``keep`` newest stamps."""
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    if unit == "rows":
+        return rows.orderBy(*summary_order()).limit(keep)
+    if unit == "days":
+        newest = rows.select("date").distinct().orderBy(F.col("date").desc()).limit(keep)
+        return rows.join(F.broadcast(newest), "date", "left_semi")
+    raise ValueError("unit must be 'rows' or 'days'")
+
+
 def rolling_summary(prior: DataFrame, increment: DataFrame, stamps: list[str], keep: int = 5,
                     unit: str = "rows") -> DataFrame:
     """Merge stamped increments into the prior summary and trim it.
@@ -30,16 +42,9 @@ def rolling_summary(prior: DataFrame, increment: DataFrame, stamps: list[str], k
     ``unit='days'`` keeps every row of the ``keep`` newest stamps, found as
     a top-k over distinct stamps and applied as a semi join.
     """
-    if keep < 1:
-        raise ValueError("keep must be at least 1")
     rest = prior.where(~F.col("date").isin(list(stamps))) if stamps else prior
     merged = rest.select(*SUMMARY_COLUMNS).unionByName(increment.select(*SUMMARY_COLUMNS))
-    if unit == "rows":
-        return merged.orderBy(*summary_order()).limit(keep)
-    if unit == "days":
-        newest = merged.select("date").distinct().orderBy(F.col("date").desc()).limit(keep)
-        return merged.join(F.broadcast(newest), "date", "left_semi").select(*SUMMARY_COLUMNS)
-    raise ValueError("unit must be 'rows' or 'days'")
+    return newest_rows(merged, keep, unit).select(*SUMMARY_COLUMNS)
 
 
 def summary_versions(quotes: DataFrame, keep: int = 5) -> DataFrame:

@@ -6,12 +6,13 @@ every micro-batch. Exactly-once per file:
 
 * the stream's checkpoint records which files were handed to a batch, so a
   restart neither skips nor re-reads files;
-* a file counts once by name: each state version also records the names it
-  has applied, and a batch applies only the first delivery of names not
-  seen before. A second delivery of a file, or a micro-batch replayed after
-  a failure, therefore adds nothing.
+* a file counts once by name. Running totals can't take a file back, so each
+  state version also records the names it has applied, and a batch applies
+  only the first delivery of names not seen before. The rolling summary keeps
+  the first rows of every file apart, so a later delivery replaces them.
+  Either way a micro-batch replayed after a failure adds nothing.
 
-State is small (one row per ticker or industry, or ``k`` rows), so no
+State is small (one row per ticker or industry, or ``k`` rows a file), so no
 watermark or state store is needed; the state lives in ordinary tables.
 """
 
@@ -19,14 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlens.functions.dates import file_stamp
 from barlens.functions.prices import is_present, share_of_total
-from barlens.operators.incremental import summary_order, rolling_summary
-from barlens.schema import INCREMENT_SCHEMA, SUMMARY_SCHEMA
-from barlens.sources.daily_files import first_delivery, stamped, with_file_columns
+from barlens.operators.incremental import newest_rows, summary_order
+from barlens.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from barlens.sources.daily_files import first_delivery, latest_delivery, with_file_columns
 from barlens.sources.serving import ServingTarget, publish_overwrite, read_serving
 from barlens.sources.versioned import VersionedTable
 
@@ -66,10 +68,18 @@ class IncrementalJob:
         self.merge = merge
         self.publish = publish
 
+    def fresh_records(self, batch: DataFrame, store: VersionedTable, current: tuple[int, str] | None) -> DataFrame:
+        """The records of the batch that the state doesn't have yet."""
+        return first_delivery(batch).join(store.read(FILES_PART, FILES_SCHEMA, current), "file_name", "left_anti")
+
+    def next_parts(self, fresh: DataFrame, store: VersionedTable, current: tuple[int, str] | None) -> dict[str, DataFrame]:
+        """The parts of the next state version."""
+        names = store.read(FILES_PART, FILES_SCHEMA, current).unionByName(fresh.select("file_name").distinct())
+        return {STATE_PART: self.merge(store.read(STATE_PART, self.state_schema, current), fresh), FILES_PART: names}
+
     def apply_batch(self, batch: DataFrame, store: VersionedTable, target: ServingTarget) -> None:
         current = store.resolve()
-        applied = store.read(FILES_PART, FILES_SCHEMA, current)
-        fresh = first_delivery(batch).join(applied, "file_name", "left_anti").persist()
+        fresh = self.fresh_records(batch, store, current).persist()
         try:
             if fresh.isEmpty():
                 # Nothing new (a redelivery, or a batch replayed after its state
@@ -78,10 +88,7 @@ class IncrementalJob:
                 if current is not None:
                     publish_overwrite(self.publish(store.read(STATE_PART, self.state_schema, current)), target, self.name)
                 return
-            state = store.read(STATE_PART, self.state_schema, current)
-            new_state = self.merge(state, fresh)
-            names = applied.unionByName(fresh.select("file_name").distinct())
-            v = store.write({STATE_PART: new_state, FILES_PART: names}, 0 if current is None else current[0])
+            v = store.write(self.next_parts(fresh, store, current), 0 if current is None else current[0])
         finally:
             fresh.unpersist()
         publish_overwrite(self.publish(store.read(STATE_PART, self.state_schema, v)), target, self.name)
@@ -179,15 +186,46 @@ def top_close_job(k: int = 10) -> IncrementalJob:
 # Rolling summary --------------------------------------------------------------
 
 
-def summary_job(keep: int = 5, unit: str = "rows") -> IncrementalJob:
-    """Apply each new file as the daily summary does for its day."""
+DELIVERY_COLUMNS = ["file_name", "file_time", "file_path"]
+DELIVERED_SCHEMA = T.StructType([
+    *SUMMARY_SCHEMA.fields, T.StructField("file_name", T.StringType(), True), T.StructField("file_time", T.TimestampType(), True),
+    T.StructField("file_path", T.StringType(), True),
+])
 
-    def merge(state: DataFrame, records: DataFrame) -> DataFrame:
-        inc = stamped(records)
-        stamps = [r[0] for r in inc.select("date").distinct().collect()]
-        return rolling_summary(state, inc, stamps, keep, unit)
 
-    return IncrementalJob("stocks_summary", SUMMARY_SCHEMA, merge, lambda s: s.orderBy(*summary_order()))
+class SummaryJob(IncrementalJob):
+    """The rolling summary over the latest delivery of every file.
+
+    No file can put more than ``keep`` rows into the summary, so the state has
+    the first ``keep`` rows of each with its delivery. A later delivery
+    replaces them, and rows of other days that the earlier one had pushed out
+    return. With ``unit='days'`` the state has all rows of the newest days. A
+    file without a record delivers nothing.
+    """
+
+    def __init__(self, keep: int = 5, unit: str = "rows"):
+        self.keep, self.unit = keep, unit
+        super().__init__("stocks_summary", DELIVERED_SCHEMA, self._replace,
+                         lambda state: newest_rows(state, keep, unit).select(*SUMMARY_COLUMNS).orderBy(*summary_order()))
+
+    def fresh_records(self, batch: DataFrame, store: VersionedTable, current: tuple[int, str] | None) -> DataFrame:
+        """The latest delivery of each file, where it is later than the one in the state."""
+        mark = F.struct("file_time", "file_path")
+        known = store.read(STATE_PART, DELIVERED_SCHEMA, current).groupBy("file_name").agg(F.max(mark).alias("known"))
+        later = latest_delivery(batch).join(known, "file_name", "left").where(F.col("known").isNull() | (mark > F.col("known")))
+        return later.drop("known")
+
+    def next_parts(self, fresh: DataFrame, store: VersionedTable, current: tuple[int, str] | None) -> dict[str, DataFrame]:
+        return {STATE_PART: self.merge(store.read(STATE_PART, DELIVERED_SCHEMA, current), fresh)}
+
+    def _replace(self, state: DataFrame, records: DataFrame) -> DataFrame:
+        rows = records.withColumn("date", file_stamp("file_name"))
+        if self.unit == "rows":
+            in_file = Window.partitionBy("file_name").orderBy(*summary_order())
+            rows = rows.withColumn("_place", F.row_number().over(in_file)).where(F.col("_place") <= self.keep)
+        rest = state.join(records.select("file_name").distinct(), "file_name", "left_anti")
+        merged = rest.select(*DELIVERED_SCHEMA.names).unionByName(rows.select(*DELIVERED_SCHEMA.names))
+        return merged if self.unit == "rows" else newest_rows(merged, self.keep, self.unit).select(*DELIVERED_SCHEMA.names)
 
 
 def follow_increments(spark: SparkSession, stream: str, pattern: str, store: str, checkpoint: str, output: str) -> DataFrame:
@@ -196,7 +234,7 @@ def follow_increments(spark: SparkSession, stream: str, pattern: str, store: str
     ``stream`` is ``industry_volume``, ``volume_heatmap``, ``top_closes`` or
     ``summary``; ``output`` is the folder of the published datasets.
     """
-    jobs = {"industry_volume": INDUSTRY_VOLUME, "volume_heatmap": VOLUME_HEATMAP, "top_closes": top_close_job(), "summary": summary_job()}
+    jobs = {"industry_volume": INDUSTRY_VOLUME, "volume_heatmap": VOLUME_HEATMAP, "top_closes": top_close_job(), "summary": SummaryJob()}
     target = ServingTarget(output)
     run_stream(spark, jobs[stream], pattern, store, checkpoint, target)
     return read_serving(spark, target, jobs[stream].name)

@@ -128,12 +128,38 @@ def run_job(spark, job, root, max_files=1):
 
 def test_stream_summary_matches_daily_runs(spark, tmp_out):
     land_week(os.path.join(tmp_out, "landing"))
-    out = run_job(spark, increments.summary_job(), tmp_out).orderBy(*summary_order())
+    out = run_job(spark, increments.SummaryJob(), tmp_out).orderBy(*summary_order())
     assert stamps_and_tickers(out) == [
         ("2024_01_07", "AAA"), ("2024_01_07", "BBB"), ("2024_01_06", "AAA"), ("2024_01_06", "BBB"), ("2024_01_05", "AAA"),
     ]
 
 
+def test_stream_summary_takes_a_file_back(spark, tmp_out):
+    """Later deliveries replace earlier ones, in any order of landing; deliveries here are made up."""
+    landing, seen = os.path.join(tmp_out, "landing"), {}
+    deliveries = [  # day, tickers, hour of landing
+        (0, "ABCDEFG", 1), (2, "ABCD", 2), (1, "XYZ", 3),
+        (2, "B", 4),  # fewer rows: those of other days return
+        (0, "KLMNOPQ", 5), (2, "B", 6),  # one redelivery changes its rows, one doesn't
+        (3, "CBA", 7), (3, "Z", 0),  # the second landed earlier and is found later
+    ]
+    for number, (day, tickers, hour) in enumerate(deliveries):
+        records = [record(t, DAYS[day], 1.0 + number, 100) for t in tickers]
+        land(os.path.join(landing, str(number)), DAYS[day], records, dt.datetime(2024, 2, 1, hour))
+        if hour >= seen.get(day, (-1,))[0]:
+            seen[day] = (hour, tickers, number)
+        if number in (1, 2, 3, 5, 6, 7):
+            out = run_job(spark, increments.SummaryJob(), tmp_out).orderBy(*summary_order())
+            want = [(DAYS[d], t, 1.0 + n) for d, (_, names, n) in sorted(seen.items(), reverse=True) for t in sorted(names)][:5]
+            assert [(r.date, r.ticker, r.close) for r in out.collect()] == [(d.strftime("%Y_%m_%d"), t, c) for d, t, c in want]
+
+
+def test_stream_summary_by_days(spark, tmp_out):
+    land_week(os.path.join(tmp_out, "landing"))
+    out = run_job(spark, increments.SummaryJob(2, "days"), tmp_out, 3)
+    assert sorted(stamps_and_tickers(out)) == [(d, t) for d in ("2024_01_06", "2024_01_07") for t in ("AAA", "BBB")]
+
+
 def test_stream_counts_each_file_once_across_restarts(spark, tmp_out):
     landing = os.path.join(tmp_out, "landing")
     day1, day2 = DAYS[0], DAYS[1]
