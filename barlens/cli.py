@@ -18,11 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from barlens.plans import analytics, charts, ingest, quality, summary
+from barlens.plans import analytics, charts, ingest, maintenance, quality, summary
 from barlens.streaming import increments
 
-_MODULES = [charts, analytics, quality, ingest, summary]
-_FILE_JOBS = [summary.run_daily_summary, ingest.land_bar_files, increments.follow_increments]
+_MODULES = [charts, analytics, quality, ingest, maintenance, summary]
+_FILE_JOBS = [summary.run_daily_summary, ingest.land_bar_files, ingest.rebuild_raw_bar_files, increments.follow_increments]
 
 
 def jobs() -> dict:

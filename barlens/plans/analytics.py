@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.operators import approx, forecast, market, series
+from barlens.operators import approx, backtest, forecast, market, series
 from barlens.plans.charts import BUCKET_ORDER_SQL, BUCKET_SQL
 from barlens.plans.common import DATE_SQL, YEAR_SQL, chart_defaults, default_target, round_sql
 from barlens.schema import BAR_SCHEMA
 from barlens.session import new_output_dir
 from barlens.sources.files import export_csv, export_report, read_csv_export
 from barlens.sources.serving import ServingTarget, publish_overwrite, read_serving
-from barlens.sources.tables import read_bars
+from barlens.sources.tables import read_bars, read_industries
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -213,3 +213,23 @@ def export_bars_csv(spark: SparkSession, root: str, path: str | None = None) ->
 EXPORT_BARS_CSV_SQL = """
 SELECT * FROM stock_bars
 """
+
+
+def industry_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """A daily index of the mean return of each industry's tickers, starting from 100."""
+    return series.industry_return_index(read_bars(spark, root), read_industries(spark, root))
+
+
+INDUSTRY_RETURN_INDEX_SQL = f"""
+WITH c AS (SELECT ticker, {DATE_SQL} AS date, max(close) AS close FROM stock_bars
+           WHERE {DATE_SQL} IS NOT NULL AND close > 0 AND NOT isnan(close) GROUP BY ALL),
+r AS (SELECT ticker, date, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS ret FROM c),
+d AS (SELECT i.icb_name2, r.date, count(*) AS n_tickers, avg(r.ret) AS ret
+      FROM r LEFT JOIN industry_info i ON i.symbol = r.ticker WHERE r.ret IS NOT NULL GROUP BY ALL)
+SELECT icb_name2, date, n_tickers, 100 * product(1 + ret) OVER (PARTITION BY icb_name2 ORDER BY date) AS index_level FROM d
+"""
+
+
+def backtest_close_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How far the close forecast of every year end missed the next month, compared with repeating the last close."""
+    return backtest.backtest_forecast(read_bars(spark, root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlens.schema import BAR_SCHEMA, INDUSTRY_SCHEMA, LISTING_SCHEMA, QUOTE_SCHEMA
+from barlens.sources.files import line_records
 
 
 def _path(root: str, name: str) -> str:
@@ -40,14 +41,12 @@ def read_daily_quotes(spark: SparkSession, root: str, name: str = "daily_quotes"
     return spark.read.parquet(_path(root, name))
 
 
-def read_ticker_histories(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
-    """Per-ticker history folders (``<root>/ticker=<T>/...``) as one tagged table.
+def read_ticker_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker history folders (``<root>/ticker=<T>/...``) of JSON Lines as one tagged table.
 
-    One scan of every folder: partition discovery supplies ``ticker`` from
-    the folder name, so no per-ticker loop is needed. JSON files are read
-    as JSON Lines with the declared quote schema.
+    One scan of every folder: ``ticker`` is the text in the folder's name, so
+    ``0070`` keeps its zeros. A malformed line fails the job.
     """
     history = T.StructType([f for f in QUOTE_SCHEMA.fields if f.name != "ticker"])
-    tagged = T.StructType(history.fields + [T.StructField("ticker", T.StringType(), True)])
-    df = spark.read.schema(tagged).option("basePath", root).format(fmt).load(f"{root.rstrip('/')}/ticker=*")
-    return df.select(*QUOTE_SCHEMA.fieldNames())
+    lines = spark.read.schema("value string, ticker string").option("basePath", root).text(f"{root.rstrip('/')}/ticker=*")
+    return line_records(lines, history, ["ticker"])

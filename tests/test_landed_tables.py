@@ -40,12 +40,14 @@ def test_batch_files_hold_their_batch_and_follow_its_size(spark, sf001, tmp_out,
     sizes = {r.batch: r.bars for r in ingest.write_ticker_batch_files(spark, sf001, f"{tmp_out}/out").collect()}
     bars = read_bars(spark, sf001)
     batches = listing_batches(read_listing(spark, sf001)).select("ticker", "batch")
-    assert len(glob.glob(f"{tmp_out}/out/file=*/part-*")) <= sum(-(-n // 5000) for n in sizes.values())
+    names = [os.path.basename(f) for f in glob.glob(f"{tmp_out}/out/*.json")]
+    assert len(names) <= sum(-(-n // 5000) for n in sizes.values())
     stems = {r.batch: r.stem for r in batches.select("batch", batch_file_stem("batch").alias("stem")).distinct().collect()}
     filled = [batch for batch, n in sizes.items() if n]
-    assert {f[5:] for f in os.listdir(f"{tmp_out}/out") if f.startswith("file=")} == {stems[batch] for batch in filled}
+    assert {name.partition("-")[0] for name in names} == {stems[batch] for batch in filled}
+    assert not glob.glob(f"{tmp_out}/out/file=*")
     for batch in (min(filled), max(filled)):
-        found = read_json_arrays(spark, f"{tmp_out}/out/file={stems[batch]}", BAR_SCHEMA)
+        found = read_json_arrays(spark, f"{tmp_out}/out/{stems[batch]}-*.json", BAR_SCHEMA)
         expected = bars.join(batches.where(F.col("batch") == batch), "ticker", "left_semi").select(*BAR_COLUMNS)
         assert found.count() == expected.count() == sizes[batch]
         assert found.exceptAll(expected).isEmpty()
