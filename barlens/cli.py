@@ -22,7 +22,9 @@ from barlens.plans import analytics, charts, ingest, maintenance, quality, summa
 from barlens.streaming import increments
 
 _MODULES = [charts, analytics, quality, ingest, maintenance, summary]
-_FILE_JOBS = [summary.run_daily_summary, ingest.land_bar_files, ingest.rebuild_raw_bar_files, increments.follow_increments]
+_FILE_JOBS = [
+    summary.run_daily_summary, ingest.land_bar_files, ingest.rebuild_raw_bar_files, charts.refresh_chart_datasets, increments.follow_increments,
+]
 
 
 def jobs() -> dict:

@@ -14,8 +14,9 @@ from barlens.operators.ingest import listing_batches
 from barlens.plans import charts, ingest
 from barlens.schema import BAR_COLUMNS, BAR_SCHEMA
 from barlens.sources.files import read_json_arrays, write_json_arrays
+from barlens.sources.serving import ServingTarget, read_serving
 from barlens.sources.tables import read_bars, read_listing
-from tests.conftest import row_set
+from tests.conftest import assert_same_rows, duck_views, row_set
 from tests.test_plans import plan
 from tests.test_summary import DAYS, land_week
 
@@ -34,6 +35,23 @@ def test_charts_open_only_the_years_of_their_window(spark, sf001, tmp_out):
         assert expected and row_set(chart(spark, tmp_out, as_of="2026-01-31").collect()) == expected
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_datasets_equal_those_from_the_raw_bars(spark, data_dir, folder, tmp_out):
+    root, target = os.path.join(data_dir, folder), ServingTarget(f"{tmp_out}/serving")
+    write_json_arrays(read_bars(spark, root), f"{tmp_out}/raw")
+    for _ in range(2):  # a rerun replaces the datasets
+        rows = charts.refresh_chart_datasets(spark, f"{tmp_out}/raw", f"{tmp_out}/table", target)
+    assert_same_rows(rows, charts.REFRESH_CHART_DATASETS_SQL, duck_views(root))
+    assert read_serving(spark, target, "stock_candlestick").columns == charts.candlestick_all_tickers(spark, root).columns
+
+
+def test_refresh_without_bars(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/raw")
+    with open(f"{tmp_out}/raw/none.json", "w") as file:
+        file.write("[]")
+    assert charts.refresh_chart_datasets(spark, f"{tmp_out}/raw", f"{tmp_out}/table", ServingTarget(f"{tmp_out}/serving")).count() == 0
+
+
 def test_batch_files_hold_their_batch_and_follow_its_size(spark, sf001, tmp_out, monkeypatch):
     monkeypatch.setattr(ingest, "ARRAY_FILE_RECORDS", 5000)
     monkeypatch.setattr(ingest, "read_bars", lambda *args: read_bars(*args).repartition(24))
