@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -20,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlens.llm.graph import saved
 from barlens.llm.hashing import pieces, words
 
 K1, B = 1.2, 0.75
@@ -50,23 +54,36 @@ def triples(terms: list[int]) -> set[tuple[int, ...]]:
     return {tuple(terms[i : i + n]) for i in range(len(terms) - n + 1)} if n else set()
 
 
+@dataclass
+class ItemStatistics:
+    """What the scores take from all items, however many indexes hold them."""
+
+    items: int
+    words: int
+    longest: int
+    frequency: Mapping[int, int]  # items with each term
+
+
 class ItemIndex:
-    """An inverted index of benchmark items; an item's impacts add up to 1."""
+    """An inverted index of benchmark items; an item's impacts add up to 1.
+
+    ``known`` has the statistics of all items if these are only some of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], known: ItemStatistics | None = None):
         self.ids, self.parts, bags = [], [], []
-        for item, text in sorted((i, t) for i, t in items if i is not None and t and t.split()):
+        for item, text in sorted({(i, t) for i, t in items if i is not None and t and hashed(t)}):
             self.ids.append(item)
             self.parts.append([triples(hashed(x)) for x in (*question_and_answer(text), text)])
             bags.append(Counter(hashed(text)))
-        df = Counter(t for bag in bags for t in bag)
-        mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags))
-        self.longest = max((sum(bag.values()) for bag in bags), default=0)
+        sizes = [sum(bag.values()) for bag in bags]
+        known = known or ItemStatistics(len(bags), sum(sizes), max(sizes, default=0), Counter(t for bag in bags for t in bag))
+        df, mean, self.longest = known.frequency, known.words / max(1, known.items), known.longest
         self.postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
         needed = set()
         for number, bag in enumerate(bags):
-            norm = K1 * (1 - B + B * sum(bag.values()) / mean)
-            impact = {t: log(1 + (len(bags) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in bag.items()}
+            norm = K1 * (1 - B + B * sizes[number] / mean)
+            impact = {t: log(1 + (known.items - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in bag.items()}
             total, rest = sum(impact.values()), 0.0
             for t in sorted(impact, key=lambda t: (-df[t], t)):
                 self.postings[t].append((number, impact[t] / total))
@@ -151,20 +168,44 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     A passage has twice as many words as the longest item and starts half a
     passage after the one before, so each item lies within a passage. The best
-    passage counts. Items and documents without id or text are ignored; a
-    repeated item is found as often as it is listed.
+    passage counts. Items and documents without id or text are ignored, and a
+    repeated row of an item counts once. Items beyond one index are searched in
+    turns, with scores by the statistics of all of them.
     """
     items = items.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
     turns = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES
-    found = [_search(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn)) for turn in range(turns)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    if turns == 1:
+        return _search(docs, items, None)
+    terms = saved(item_terms(items))
+    frequency = terms.groupBy("term").agg(F.count("*").alias("items"))
+    sizes = terms.groupBy("item_id", "text_id").agg(F.sum("n").alias("n")).agg(F.count("*"), F.sum("n"), F.max("n")).first()
+    found = []
+    for turn in range(turns):
+        part = F.pmod(F.col("text_id"), F.lit(turns)) == turn
+        own = terms.where(part).select("term").distinct().join(frequency, "term").toArrow()  # at most INDEX_BYTES of terms
+        df = dict(zip(own.column("term").to_numpy().view(np.uint64).tolist(), own.column("items").to_pylist(), strict=True))
+        rows = items.withColumn("text_id", F.xxhash64("item_id", "text")).where(part).select("item_id", "text")
+        found.append(_search(docs, rows, ItemStatistics(*(int(n or 0) for n in sizes), df)))
+    return reduce(DataFrame.union, found)
+
+
+def item_terms(items: DataFrame) -> DataFrame:
+    """``(item_id, text_id, term, n)``: how often each item has each of its terms; a repeated row counts once."""
+
+    def count(batches):
+        for piece in pieces(batches):
+            hashes, first = words(piece.column("text"), lower=True)
+            for i in range(piece.num_rows):
+                found, n = np.unique(hashes[first[i] : first[i + 1]], return_counts=True)
+                same = [pa.array([piece.column(c)[i].as_py()] * len(n), pa.int64()) for c in ("item_id", "text_id")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(found.view(np.int64)), pa.array(n)], ["item_id", "text_id", "term", "n"])
+
+    rows = items.distinct().select(F.col("item_id").cast("long"), F.xxhash64("item_id", "text").alias("text_id"), "text")
+    return rows.mapInArrow(count, "item_id long, text_id long, term long, n long")
 
 
-def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
-    index = ItemIndex([tuple(r) for r in items.collect()])
+def _search(docs: DataFrame, items: DataFrame, known: ItemStatistics | None) -> DataFrame:
+    index = ItemIndex([tuple(r) for r in items.collect()], known)
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))  # with its class, which executors lack
 
     def search(batches):

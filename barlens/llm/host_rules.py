@@ -22,16 +22,11 @@ MAX_HOST_RATE = 0.5
 MAX_PRIOR_DOCUMENTS = 1000.0
 
 
-def _shift(name: str, value: Column, bits: Column) -> Column:
-    return F.call_function(name, value, bits)
-
-
 def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and the counts that the rules use; a null text has no words.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur
-    more than once in the text. Windows are compared by a hash of 64 bits less
-    the bits that number the words of the text.
+    more than once in the text. Windows are compared by a hash of 64 bits.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
@@ -43,27 +38,23 @@ def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
         lines.alias("_lines"),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("_words"),
     )
-    n = F.size("_words")
-    bits = F.ceil(F.log2(n + F.lit(1))).cast("int")
 
     def window(i: Column) -> Column:
-        return _shift("shiftleft", F.xxhash64(*(F.get("_words", i + k) for k in range(3))), F.col("_bits")).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(*(F.get("_words", i + k) for k in range(3))).alias("hash"), i.alias("at"))
 
     rows = rows.select(
-        *keep, "word_chars", "n_symbols", "_words", n.cast("long").alias("n_words"), bits.alias("_bits"),
+        *keep, "word_chars", "n_symbols", "_words", F.size("_words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
     )
     counts = [*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
     windows = F.when(F.size("_words") >= 3, F.transform(F.sequence(F.lit(0), F.size("_words") - 3), window))
-    rows = rows.select(*counts, "_bits", F.sort_array(F.coalesce(windows, F.array().cast("array<bigint>"))).alias("_windows"))
+    rows = rows.select(*counts, F.sort_array(F.coalesce(windows, F.array().cast("array<struct<hash:bigint,at:int>>"))).alias("_windows"))
 
     def repeated(x: Column, i: Column) -> Column:
-        same = [_shift("shiftright", F.get("_windows", i + k), F.col("_bits")) for k in (-1, 1)]
-        own = _shift("shiftright", x, F.col("_bits"))
-        return own.eqNullSafe(same[0]) | own.eqNullSafe(same[1])
+        before, after = (x["hash"].eqNullSafe(F.get("_windows", i + k)["hash"]) for k in (-1, 1))
+        return before | after
 
-    number = _shift("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    rows = rows.select(*counts, F.sort_array(F.transform(F.filter("_windows", repeated), lambda x: x.bitwiseAND(number))).alias("_at"))
+    rows = rows.select(*counts, F.sort_array(F.transform(F.filter("_windows", repeated), lambda x: x["at"].cast("long"))).alias("_at"))
     covered = F.transform("_at", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_at", i + 1) - x, F.lit(3).cast("long"))))
     return rows.select(*counts, F.aggregate(covered, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_repeat_words"))
 

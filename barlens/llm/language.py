@@ -47,7 +47,11 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lowered = [t.lower() for t in texts]
     points = np.frombuffer((" " + " ".join(lowered) + " ").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     letter = np.fromiter((chr(i).isalpha() for i in range(1 << 16)), bool, 1 << 16)
-    is_letter = np.where(points < 1 << 16, letter[np.minimum(points, 0xFFFF)], (points < 0x1F000) | (points >= 0x20000))
+    is_letter = letter[np.minimum(points, 0xFFFF)]
+    high = np.flatnonzero(points >= 1 << 16)
+    if len(high):
+        kinds, at = np.unique(points[high], return_inverse=True)
+        is_letter[high] = np.array([chr(i).isalpha() for i in kinds.tolist()])[at]
     points = np.where(is_letter, points, np.uint64(32))
     middle = np.flatnonzero(is_letter[1:-1])
     codes = (points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:])[middle]

@@ -76,7 +76,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
         F.array_sort(F.array_remove("items", BAD)).alias("tokens"), F.col("freq").alias("n_bad"))
     plain = sets.where(~F.array_contains("items", BAD)).select(F.array_sort("items").alias("tokens"), F.col("freq").alias("n"))
     rules = marked.join(plain, "tokens").select("tokens", (F.col("n_bad") / F.col("n")).alias("confidence"), F.col("n_bad").alias("support"))
-    return rules.where((F.size("tokens") > 0) & (F.col("confidence") >= min_confidence))
+    return rules.where((F.size("tokens") > 0) & (F.col("support") >= MIN_COUNT) & (F.col("confidence") >= min_confidence))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

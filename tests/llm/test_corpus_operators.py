@@ -188,10 +188,10 @@ def test_languages(spark, none):
     words = {"en": "the house and river walk with what they think", "de": "der Fluß und das Haus schön gehen über nicht", "el": "το σπίτι και ποτάμι είναι"}
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(words[lang].split(), k=30)), lang) for i, lang in enumerate(list(words) * 20)]
-    table = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 %", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 %", None), (902, "𝟏𝟐 𝄞 🏴\U000e0067\U000e007f", None)], "doc_id long, text string, lang string")
     model = language.learn_filter(table.where("doc_id % 4 <> 2"))
     found = {r.doc_id: r.lang_pred for r in language.identify_languages(table, model).collect()}
-    assert found == {i: lang for i, _, lang in rows} | {900: "und", 901: "und"}
+    assert found == {i: lang for i, _, lang in rows} | {900: "und", 901: "und", 902: "und"}
     assert language.learn_filter(none).languages == []
     assert {r.lang_pred for r in language.identify_languages(table, language.learn_filter(none)).collect()} == {"und"}
 
@@ -214,6 +214,19 @@ def test_benchmark_search(spark, docs, none, texts):
         assert {i for i, _ in index.search(terms)} == {i for i, s in total.items() if s >= decontaminate.MIN_SCORE - 1e-9}
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(docs, spark, texts, monkeypatch):
+    bench = spark.createDataFrame([(i % 40, t) for i, t in texts.items() if i < 60] + [(7, texts[7]), (99, None)], "item_id long, text string")
+
+    def found():
+        rows = decontaminate.find_items(docs, bench).collect()
+        return sorted((r.doc_id, r.item_id, round(r.score, 9), round(r.question_overlap, 9), round(r.answer_overlap, 9)) for r in rows)
+
+    whole = found()
+    assert len(whole) > 60
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", 9000)
+    assert found() == whole
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>News &amp; more</h1><p>One\n two.<p>Short"
             "<div class='comments'><p>Nice post, thanks a lot for it. Really.</div></article><footer>&copy; us</footer></body></html>")
@@ -232,3 +245,10 @@ def test_urls(spark):
     assert got[60:] == [("a.example.org", "/en/12", "example.org/en/1", "block"), ("b.com", "/de/1", "com/de/", "block"), ("b.com", "", None, "allow"),
                         ("", "", None, "allow"), ("", "", None, "allow"), ("c.com", "/fr/1", "com/fr/", "allow")]
     assert url_rules.judge_urls(table.limit(0), labelled.limit(0)).count() == 0
+
+
+def test_few_bad_urls_make_no_rule(spark):
+    urls = [f"http://h.test/{i}" for i in range(url_rules.MIN_COUNT - 1)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labelled = table.select("url").withColumn("bad", F.lit(True))
+    assert {r.verdict for r in url_rules.judge_urls(table, labelled).collect()} == {"allow"}
