@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from barlens.plans import analytics, charts, ingest, maintenance, quality, summary
+from barlens.plans import analytics, charts, indicators, ingest, maintenance, quality, summary
 from barlens.streaming import increments
 
 _MODULES = [charts, analytics, quality, ingest, maintenance, summary]

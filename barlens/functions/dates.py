@@ -51,6 +51,11 @@ def epoch_millis(date: str | Column = "date") -> Column:
     return F.unix_date(_col(date)).cast("bigint") * F.lit(MILLIS_PER_DAY)
 
 
+def from_epoch_millis(millis: str | Column = "timestamp") -> Column:
+    """The UTC day of a chart timestamp: the reverse of :func:`epoch_millis`."""
+    return F.date_from_unix_date(F.floor(_col(millis) / F.lit(MILLIS_PER_DAY)).cast("int"))
+
+
 def display_date(date: str | Column = "date", pattern: str = "dd/MM/yyyy") -> Column:
     """A date rendered with a chart pattern (``dd/MM/yyyy`` or ``yyyy/MM/dd``)."""
     return F.date_format(_col(date), pattern)

@@ -82,3 +82,28 @@ def missing_ranges(bars: DataFrame) -> DataFrame:
         "ticker", "before", "number", F.lag("after").over(history).alias("first_day"), F.lag("number").over(history).alias("last_number"))
     n = F.col("number") - F.col("last_number") - 1
     return held.where(n > 0).select("ticker", "first_day", F.col("before").alias("last_day"), n.cast("long").alias("n_days"))
+
+
+def _with_current_industry(bars: DataFrame, industries: DataFrame, names: list[str]) -> DataFrame:
+    """``bars`` with ``new_`` columns: the looked-up ``names``, or the bar's own if the lookup lacks its ticker."""
+    current = industries.select(F.col("symbol").alias("ticker"), F.struct(*names).alias("current"))
+    own = F.struct(*(F.col(c) for c in names))
+    rows = bars.join(current, "ticker", "left").withColumn("current", F.coalesce("current", own))
+    return rows.select(*bars.columns, *(F.col(f"current.{c}").alias(f"new_{c}") for c in names))
+
+
+def restated_bars(bars: DataFrame, industries: DataFrame) -> DataFrame:
+    """Every bar with the industry attributes of the current lookup; bars of other tickers stay as they are."""
+    rows = _with_current_industry(bars, industries, INDUSTRY_ATTRIBUTES)
+    return rows.select(*((F.col(f"new_{c}").alias(c) if c in INDUSTRY_ATTRIBUTES else F.col(c)) for c in bars.columns))
+
+
+def industry_changes(bars: DataFrame, industries: DataFrame) -> DataFrame:
+    """``(ticker, old_icb_name2, new_icb_name2, n_bars, volume)`` of the bars that the current lookup moves to another industry.
+
+    Names are compared as stored; a missing one equals only a missing one.
+    """
+    rows = _with_current_industry(bars.select("ticker", "icb_name2", "volume"), industries, ["icb_name2"])
+    moved = rows.where(~F.col("icb_name2").eqNullSafe(F.col("new_icb_name2")))
+    keys = ("ticker", F.col("icb_name2").alias("old_icb_name2"), "new_icb_name2")
+    return moved.groupBy(*keys).agg(F.count("*").alias("n_bars"), F.sum("volume").alias("volume"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from barlens.functions.dates import trading_date
 from barlens.operators import ingest, maintenance
 from barlens.plans.common import DATE_SQL
-from barlens.schema import BAR_COLUMNS, INCREMENT_COLUMNS
+from barlens.schema import BAR_COLUMNS, BAR_SCHEMA, INCREMENT_COLUMNS, INDUSTRY_ATTRIBUTES
 from barlens.session import new_output_dir, shared_dir
 from barlens.sources.bar_store import BarStore
 from barlens.sources.daily_files import latest_delivery
 from barlens.sources.tables import read_bars, read_daily_quotes, read_industries, read_quote_history
+from barlens.sources.versioned import VersionedTable
 
 
 def apply_daily_increments(spark: SparkSession, root: str, store: str | None = None, rejects: str | None = None) -> DataFrame:
@@ -94,3 +95,24 @@ gap AS (SELECT ticker, date, number - row_number() OVER (PARTITION BY ticker ORD
         WHERE date BETWEEN lo AND hi AND NOT EXISTS (SELECT 1 FROM b WHERE b.ticker = span.ticker AND b.date = days.date))
 SELECT ticker, min(date) AS first_day, max(date) AS last_day, count(*) AS n_days FROM gap GROUP BY ticker, run
 """
+
+
+def restate_bar_industries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Bring the industry attributes of all bars in line with the current lookup; returns the new bar table.
+
+    The table and a report of the bars that change industry are written as the
+    parts ``bars`` and ``changes`` of one version of ``store``. Readers see both
+    or neither, and the old table stays. A repeated symbol fails the job first.
+    """
+    bars, industries = read_bars(spark, root), read_industries(spark, root)
+    ingest.require_unique_industries(industries)
+    table = VersionedTable(spark, store or new_output_dir(spark, "restated_bars"))
+    table.write({"bars": maintenance.restated_bars(bars, industries), "changes": maintenance.industry_changes(bars, industries)})
+    return table.read("bars", BAR_SCHEMA)
+
+
+RESTATE_BAR_INDUSTRIES_SQL = f"""
+SELECT b.ticker, b.time, b.open, b.high, b.low, b.close, b.volume,
+       {", ".join(f"CASE WHEN i.symbol IS NULL THEN b.{c} ELSE i.{c} END AS {c}" for c in INDUSTRY_ATTRIBUTES)}
+FROM stock_bars b LEFT JOIN industry_info i ON i.symbol = b.ticker
+"""
