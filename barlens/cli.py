@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from barlens.plans import analytics, charts, indicators, ingest, maintenance, quality, summary
 from barlens.streaming import increments
 
-_MODULES = [charts, analytics, quality, ingest, maintenance, summary]
+_MODULES = [charts, analytics, indicators, quality, ingest, maintenance, summary]
 _FILE_JOBS = [
     summary.run_daily_summary, ingest.land_bar_files, ingest.rebuild_raw_bar_files, charts.refresh_chart_datasets, increments.follow_increments,
 ]
