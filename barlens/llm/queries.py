@@ -22,15 +22,20 @@ def _remainder(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def _page_number(pages: DataFrame) -> Column:
+    """The number of the document that a page shows: the end of its path, if that is one."""
+    number = F.regexp_extract(url_rules.url_path(pages["url"]), r"/([0-9]{1,18})(?:\.html|/)?$", 1)
+    return F.try_to_number(number, F.lit("9" * 18)).cast("long")
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """A verdict on every page's URL, from the listed rules and those mined from toxic or poor pages.
 
     A page shows the document whose number ends its path, so it takes that document's labels.
     """
     pages, labels = read_table(spark, root, "pages"), read_table(spark, root, "labels")
-    number = F.regexp_extract(url_rules.url_path(F.col("url")), r"/([0-9]{1,18})(?:\.html|/)?$", 1)
     bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    known = pages.select("url", F.try_to_number(number, F.lit("9" * 18)).cast("long").alias("doc_id"))
+    known = pages.select("url", _page_number(pages).alias("doc_id"))
     labelled = known.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("url", "bad")
     return url_rules.judge_urls(pages, labelled)
 
@@ -57,8 +62,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
-    """The main text of every page."""
-    return html_text.extract_main_text(read_table(spark, root, "pages"))
+    """The main text of every page, by a classifier fitted on pages whose document is known."""
+    pages = read_table(spark, root, "pages")
+    known = pages.select("html", _page_number(pages).alias("doc_id")).where("doc_id IS NOT NULL")
+    sample = known.orderBy(F.xxhash64("doc_id"), "html").limit(html_text.SAMPLE_PAGES)
+    texts = read_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return html_text.extract_main_text(pages, html_text.fit_weights(texts))
 
 
 def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, host_rules, jaccard_join, language, ppm, repeats, url_rules
 from barlens.llm.graph import connected_components
-from barlens.llm.html_text import extract_main_text, main_text
+from barlens.llm.html_text import WEIGHTS, content_side, extract_main_text, fit_weights, main_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string, id long, key string"
 
@@ -235,6 +235,49 @@ def test_main_text(spark):
     assert [r.n_chars for r in extract_main_text(rows).orderBy("page_id").collect()] == [26, 0, 0, 0]
 
 
+ARTICLE = "<h1>A title</h1><p>The first sentence is here. A second one follows it, and so does a third.</p><p class='share-price'>It rose by two.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div class='page has-sidebar'><nav><a href=/>Home</a></nav><article>{ARTICLE}</article></div></body>",
+    f"<html><head><title>T</title><body><article>{ARTICLE}</article></body>",
+    f"<body><form action=/><div class=menu><a href=/>Home</a></div>{ARTICLE}</form></body>",
+    f"<body><div id='sidebar-wrapper'>{ARTICLE}<div class='sidebar'>Latest news</div></div></body>",
+    f"<body>{ARTICLE}<footer>&copy; us</footer></body>",
+])
+def test_articles_in_odd_pages(page):
+    assert main_text(page) == "A title\nThe first sentence is here. A second one follows it, and so does a third.\nIt rose by two."
+
+
+def test_short_page_without_article():
+    assert main_text("<body><nav><a href=/>Home</a></nav><h1>Closed</h1><p>Back soon</body>") == "Closed\nBack soon"
+
+
+def test_cut_is_a_minimum():
+    rng = random.Random(6)
+    for _ in range(150):
+        n = rng.randrange(1, 8)
+        scores = [rng.uniform(-3, 3) for _ in range(n)]
+        edges = [(*rng.sample(range(n), 2), rng.uniform(0, 2)) for _ in range(rng.randrange(2 * n))] if n > 1 else []
+
+        def cost(side):
+            wrong = sum(max(0, -x if kept else x) for x, kept in zip(scores, side, strict=True))
+            return wrong + sum(w for a, b, w in edges if side[a] != side[b])
+
+        least = min(cost([i >> j & 1 for j in range(n)]) for i in range(1 << n))
+        assert cost(content_side(scores, edges)) == pytest.approx(least)
+
+
+def test_fitted_classifier(spark):
+    pages = [(f"<body><h1>T {i}</h1><p>Body {i}.</p><div><a href=/>more</a> of it</div></body>", f"T {i}\nBody {i}.") for i in range(60)]
+    table = spark.createDataFrame([*pages, (None, "x"), ("<p>x", None), ("<p>y", "z")], "html string, text string")
+    weights = fit_weights(table)
+    assert [main_text(html, weights) for html, _ in pages] == [text for _, text in pages]
+    talk = "<ol class=comments><li>Nice post. Thanks a lot for it. It helped me. I will come back to read more of this soon.</ol>"
+    assert main_text(f"<article><h1>A</h1><p>One.</p>{talk}</article>", weights) == "A\nOne."
+    assert fit_weights(table.limit(0)) == pytest.approx(WEIGHTS)
+
+
 def test_urls(spark):
     urls = [f"http://spam.test/buy/{i}" for i in range(30)] + [f"http://good.test/read/{i}" for i in range(30)]
     pages = [*urls, "https://A.Example.org/en/12?x=/es/", "http://b.com/de/1", "http://b.com", "nothing", None, "http://c.com/fr/1#top"]
