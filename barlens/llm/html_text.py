@@ -63,7 +63,7 @@ class BlockReader(HTMLParser):
         self.facts: list[tuple[bool, int, float, bool, float]] = []
         self.marks = [(0, False)]  # of each element that seems to be boilerplate: the one around it, and whether that may be wrong
         self.plain = [0]  # characters outside of links in each of them
-        self.titled = {0}  # those that hold a main heading
+        self.titled: set[int] = set()  # those that hold a main heading
         self.edges: list[tuple[int, int, float]] = []
         self.parents: dict[int, int] = {}
         self.depth = 0
@@ -147,8 +147,9 @@ class BlockReader(HTMLParser):
     def features(self) -> np.ndarray:
         """A row for each block: 1, whether it lies in boilerplate, outside of the page's article, its share of links, whether it is short, its sentences.
 
-        A form, or an element with a telling class, that holds nearly all of the
-        page, or most of it and the main heading, is a wrapper and no boilerplate.
+        A form, or an element with a telling class, that holds the main heading and
+        most of the page is a wrapper and no boilerplate. Without such a heading
+        it must hold nearly all of the page.
         """
         inside, titled = list(self.plain), set(self.titled)
         for mark in range(len(self.marks) - 1, 0, -1):
@@ -157,7 +158,7 @@ class BlockReader(HTMLParser):
                 titled.add(self.marks[mark][0])
         chrome = [False]
         for mark, (around, doubtful) in enumerate(self.marks[1:], 1):
-            wrapper = doubtful and inside[mark] > (0.5 if mark in titled else 0.9) * inside[0]
+            wrapper = doubtful and inside[mark] > (0.5 if 0 in titled else 0.9) * inside[0] and (mark in titled or 0 not in titled)
             chrome.append(chrome[around] or not wrapper)
         article = any(content for content, *_ in self.facts)
         rows = [(1.0, chrome[mark], article and not content, *rest) for content, mark, *rest in self.facts]
