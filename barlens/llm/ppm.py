@@ -1,11 +1,12 @@
 """Text scores by prediction by partial matching over byte contexts.
 
-The model is a trie of byte contexts up to ``ORDER`` bytes, kept as Spark
-tables of n-gram counts, one per order. A symbol is predicted by the longest
+The model is a trie of byte contexts up to ``ORDER`` bytes, kept as a Spark
+table of the longest n-grams' counts. A symbol is predicted by the longest
 known context; if it has not followed that context, an escape is paid and the
 next shorter context predicts it among the symbols that are still possible.
 Texts meet only the part of the model that they need: the distinct n-grams of
-a chunk of documents are joined with the model and sent back to that chunk.
+a chunk of documents meet the model's n-grams with the same two bytes before the
+last one, which hold all their longer contexts, and the values go back to that chunk.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlens.llm.graph import saved
 from barlens.llm.hashing import pieces, text_bytes, words
+from barlens.session import new_output_dir
 
 ORDER = 5
 START, END = 0xFE, 0xFF  # bytes that no UTF-8 text holds
 CHUNK_BYTES = 16 << 20
 PIECE = 2 << 20
+GROUPS = 1024  # of the model's n-grams; its words take 256 more
 LAST_WORD = 1 << 63  # the code of the token that ends a text
 
 
@@ -71,55 +73,61 @@ def count_codes(rows: DataFrame) -> DataFrame:
     return rows.where("train").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _suffix(code: str, order: int) -> Column:
-    """The last ``order`` + 1 bytes of a code."""
-    return F.col(code).bitwiseAND((1 << 8 * (order + 1)) - 1)
+def model_group(code: Column) -> Column:
+    """The group of a code. All n-grams with the same two bytes before the last one share a group, so it answers every longer context."""
+    near = F.shiftright(code, 8).bitwiseAND(0xFFFF)
+    return F.when(code < 0, GROUPS + code.bitwiseAND(0xFF)).otherwise(F.pmod(F.hash(near), F.lit(GROUPS))).cast("int")
 
 
-def context_tables(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """For each order from 0: ``(gram, n)`` and ``(context, total, kinds, lower)``.
+def pair_counts(counts: DataFrame) -> np.ndarray:
+    """How often each byte follows each other byte: a table of fixed size."""
+    rows = counts.where("code >= 0").groupBy(F.col("code").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << 16, np.int64)
+    out[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
+    return out.reshape(256, 256)
 
-    ``kinds`` is the number of different symbols seen after the context, and
-    ``lower`` what the next shorter context counts for these symbols: the part
-    of its predictions that an escape excludes.
-    """
-    grams = [counts.where("n > 0").select(F.col("code").alias("gram"), "n")]
-    for order in range(ORDER - 1, -1, -1):
-        grams.insert(0, grams[0].groupBy(_suffix("gram", order).alias("gram")).agg(F.sum("n").alias("n")))
-    out = []
-    for order, table in enumerate(grams):
-        if order:
-            shorter = grams[order - 1].select(F.col("gram").alias("_gram"), F.col("n").alias("_n"))
-            table = table.join(shorter, _suffix("gram", order - 1) == F.col("_gram"))
-        else:
-            table = table.withColumn("_n", F.lit(0).cast("long"))
-        contexts = table.groupBy(F.shiftright("gram", 8).alias("context"))
-        out.append((grams[order], contexts.agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("_n").alias("lower"))))
-    return out
-
-
-def gram_scores(codes: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(code, value)``: the log10 probability of each distinct byte code's last byte after the bytes before it.
 
+def gram_scores(wanted: np.ndarray, codes: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The log10 probability of each wanted code's last byte after the bytes before it.
+
+    ``codes`` and ``n`` are the model's codes of the same groups and their counts.
     A context of T symbols of q kinds gives a symbol seen n times (n - 1/2) / T
     and an escape q / 2T. After an escape the counts and the kinds of the
     excluded symbols are subtracted first. Below order 0 all symbols without a
     count are equally likely.
     """
-    rows = codes
-    for order, (grams, contexts) in enumerate(context_tables(counts)):
-        grams = grams.select(F.col("gram").alias(f"g{order}"), F.col("n").alias(f"n{order}"))
-        contexts = contexts.select(F.col("context").alias(f"c{order}"), *(F.col(c).alias(f"{c}{order}") for c in ("total", "kinds", "lower")))
-        rows = rows.join(grams, _suffix("code", order) == F.col(f"g{order}"), "left")
-        rows = rows.join(contexts, F.shiftright(_suffix("code", order), 8) == F.col(f"c{order}"), "left").drop(f"g{order}", f"c{order}")
-    value = -F.log10(F.greatest(F.lit(1), 256 - F.coalesce("kinds0", F.lit(0))).cast("double"))
+
+    def look_up(keys, query, *columns):
+        if not len(keys):
+            return [np.zeros(len(query), np.int64) for _ in columns]
+        at = np.minimum(np.searchsorted(keys, query), len(keys) - 1)
+        found = keys[at] == query
+        return [np.where(found, column[at], 0) for column in columns]
+
+    symbols, last, near = pairs.sum(0), wanted & 0xFF, wanted >> 8 & 0xFF
+    found = {0: (symbols[last], symbols.sum(), (symbols > 0).sum(), 0),
+             1: (pairs[near, last], pairs.sum(1)[near], (pairs > 0).sum(1)[near], ((pairs > 0) @ symbols)[near])}
+    tables = {}
+    for order in range(ORDER, 1, -1):
+        codes, at = np.unique(codes & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        n = np.bincount(at, n, len(codes)).astype(np.int64)
+        tables[order] = codes, n
+    for order, (grams, n) in tables.items():
+        shorter = grams & ((1 << 8 * order) - 1)
+        lower = look_up(*tables[order - 1][:1], shorter, tables[order - 1][1])[0] if order > 2 else pairs[shorter >> 8, shorter & 0xFF]
+        contexts, first, kinds = np.unique(grams >> 8, return_index=True, return_counts=True)
+        totals = [np.add.reduceat(x, first) if len(x) else x for x in (n, lower)]
+        query = wanted & ((1 << 8 * (order + 1)) - 1)
+        total, kinds, lower = look_up(contexts, query >> 8, totals[0], kinds, totals[1])
+        found[order] = look_up(grams, query, n)[0], total, kinds, lower
+    value = np.full(len(wanted), -np.log10(max(1, 256 - found[0][2])))
     for order in range(ORDER + 1):
-        total, kinds, n = (F.coalesce(f"{c}{order}", F.lit(0)) for c in ("total", "kinds", "n"))
+        n, total, kinds, _ = found[order]
         if order < ORDER:
-            total = total - F.coalesce(f"lower{order + 1}", F.lit(0))
-            kinds = kinds - F.coalesce(f"kinds{order + 1}", F.lit(0))
-        value = F.when(n > 0, F.log10((n - 0.5) / total)).when(kinds > 0, F.log10(0.5 * kinds / total) + value).otherwise(value)
-    return rows.select("code", value.alias("value"))
+            total, kinds = total - found[order + 1][3], kinds - found[order + 1][2]
+        below = np.where(kinds > 0, np.log10(np.maximum(kinds, 1) / 2 / np.maximum(total, 1)), 0.0) + value
+        value = np.where(n > 0, np.log10(np.maximum(n - 0.5, 0.5) / np.maximum(total, 1)), below)
+    return value
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -133,7 +141,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // CHUNK_BYTES)).cast("int")
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).withColumn("chunk", chunk)
-    counts = saved(count_codes(rows))
+    folder = new_output_dir(docs.sparkSession, "ngram_counts")
+    count_codes(rows).write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
     n_words, kinds = counts.where("code < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     def need(key, texts):
@@ -141,9 +151,21 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         return pa.table({"chunk": pa.array(np.full(len(keys), key[0].as_py(), np.int32)), "code": pa.array(keys)})
 
     needed = rows.groupBy("chunk").applyInArrow(need, "chunk int, code long")
-    known = gram_scores(needed.where("code >= 0").select("code").distinct(), counts.where("code >= 0"))
-    values = known.union(counts.where("code < 0").select("code", F.col("n").cast("double")))
-    wanted = needed.join(values, "code").select("chunk", "code", "value")
+    pairs = pair_counts(counts)
+
+    def value(key, asked, model):
+        codes, n = (model.column(c).to_numpy() for c in ("code", "n"))
+        wanted, at = np.unique(asked.column("code").to_numpy(), return_inverse=True)
+        if key[0].as_py() < GROUPS:
+            return asked.select(["chunk", "code"]).append_column("value", pa.array(gram_scores(wanted, codes, n, pairs)[at]))
+        order = np.argsort(codes)
+        codes, n = np.append(codes[order], 0), np.append(n[order], 0)  # word codes are negative
+        place = np.searchsorted(codes, wanted)
+        known = np.where(codes[place] == wanted, n[place], 0)[at]
+        return asked.select(["chunk", "code"]).append_column("value", pa.array(known.astype(float))).filter(pa.array(known > 0))
+
+    asked, model = (table.withColumn("group", model_group(F.col("code"))).groupBy("group") for table in (needed, counts))
+    wanted = asked.cogroup(model).applyInArrow(value, "chunk int, code long, value double")
 
     def score(key, texts, model):
         codes = model.column("code").to_numpy().view(np.uint64)
