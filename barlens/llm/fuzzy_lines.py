@@ -21,9 +21,10 @@ from barlens.llm.host_rules import WHITE
 
 SHINGLE = 5  # characters
 MIN_PERCENT = 80  # similarity of two lines
-BANDS = 8  # of two MinHash values each; 99.97 % of the pairs at the limit share one
-MIN_EQUAL = 7  # equal values of two lines worth comparing; 99.98 % of the pairs at the limit have as many
-
+BANDS, BAND_VALUES = 12, 4  # of the MinHash values; 99.8 % of the pairs at the limit share a band, and 99.99 % of those at 90 percent
+MIN_EQUAL = 35  # of the 48 one-bit marks of two lines worth comparing; 99.97 % of the pairs at the limit have as many
+STRIDE = 4  # shingles hashed in one row
+BROADCAST_PAIRS = 1 << 20  # at 16 bytes each; more pairs are shuffled
 
 def line_rows(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, line)`` of every line with a word, trimmed; numbers start at 0."""
@@ -31,67 +32,76 @@ def line_rows(docs: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.btrim("line", F.lit(WHITE))).where("line <> ''")
 
 
-def shingle_hashes(wide: Column, size: Column) -> Column:
-    """Short hashes of all runs of ``SHINGLE`` characters of a UTF-16 text of ``size`` characters; one of all of a shorter text."""
-    last = F.greatest(size - SHINGLE, F.lit(0))
+def shingle_hashes(wide: Column) -> Column:
+    """Short hashes of all runs of ``SHINGLE`` characters of a UTF-16 text; one of all of a shorter text."""
+    last = F.greatest((F.octet_length(wide) / 2).cast("int") - SHINGLE, F.lit(0))
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(F.substring(wide, i * 2 + 1, F.lit(2 * SHINGLE))))
 
 
 def line_sketches(rows: DataFrame) -> DataFrame:
-    """``(key, mark, bands)``: the MinHash sketch of each distinct line of ``(key, wide)``.
+    """``(key, n, mark, bands)``: the MinHash sketch of each distinct line of ``(key, line)`` and its number of rows.
 
-    Band j has the smallest and the largest shingle hash after turning its bits
-    by j bytes, so one hash serves all values. ``mark`` has four bits of every
-    value. Shingles are aggregated where they arise.
+    Value j is the shingle hash nearest to point j, so one hash serves all
+    values. ``mark`` has one bit of every value. Equal lines are merged before
+    the shuffle; the shingles are aggregated where the lines are.
     """
+    lines = rows.groupBy("key").agg(F.first("line").alias("line"), F.count("*").alias("n"))
+    wide = lines.select("key", "n", F.encode("line", "UTF-16BE").alias("wide"))
     last = F.greatest(F.octet_length("wide") - 2 * SHINGLE + 1, F.lit(1))
-    places = rows.select("key", "wide", F.explode(F.sequence(F.lit(1), last, F.lit(2))).alias("at"))
-    hashes = places.select("key", F.xxhash64(F.substring("wide", F.col("at"), F.lit(2 * SHINGLE))).alias("h"))
-    turned = [F.shiftleft("h", 8 * j).bitwiseOR(F.shiftrightunsigned("h", 64 - 8 * j)) if j else F.col("h") for j in range(BANDS)]
-    values = hashes.groupBy("key").agg(*(pick(h).alias(f"{name}{j}") for j, h in enumerate(turned) for name, pick in (("low", F.min), ("high", F.max))))
-    marks = [F.shiftleft(F.col(f"{name}{j}").bitwiseAND(15), 8 * j + at) for j in range(BANDS) for name, at in (("low", 0), ("high", 4))]
-    bands = F.array(*(F.xxhash64(F.lit(j), f"low{j}", f"high{j}") for j in range(BANDS)))
-    return values.select("key", reduce(Column.bitwiseOR, marks).alias("mark"), bands.alias("bands"))
+    places = wide.select("key", "n", "wide", last.alias("last"), F.explode(F.sequence(F.lit(1), last, F.lit(2 * STRIDE))).alias("at"))
+    starts = [F.least(F.col("at") + 2 * i, F.col("last")) for i in range(STRIDE)]
+    hashes = places.select("key", "n", *(F.xxhash64(F.substring("wide", at, F.lit(2 * SHINGLE))).alias(f"h{i}") for i, at in enumerate(starts)))
+    size = BANDS * BAND_VALUES
+    points = [(j * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for j in range(size)]
+    nearest = [F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(point)) for i in range(STRIDE)))).alias(f"v{j}") for j, point in enumerate(points)]
+    values = hashes.groupBy("key").agg(F.first("n").alias("n"), *nearest)
+    mark = reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"v{j}").bitwiseAND(1), j) for j in range(size)))
+    bands = F.array(*(F.xxhash64(F.lit(j), *(f"v{i}" for i in range(j, j + BAND_VALUES))) for j in range(0, size, BAND_VALUES)))
+    return values.select("key", "n", mark.alias("mark"), bands.alias("bands"))
+
+
+def shared_bands(sketches: DataFrame) -> DataFrame:
+    """``(key, mark, band, lead)``: every line in each band that it shares, with the most frequent line of the band."""
+    rows = sketches.select("key", "n", "mark", F.explode("bands").alias("band"))
+    band = Window.partitionBy("band")
+    rows = rows.select("key", "mark", "band", F.max(F.struct("n", "key", "mark")).over(band).alias("lead"), F.count("*").over(band).alias("size"))
+    return rows.where("size > 1").drop("size")
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether two marks agree in ``MIN_EQUAL`` values."""
-    x = F.col(a).bitwiseXOR(F.col(b))
-    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-    x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111))
-    return F.bit_count(x) <= 2 * BANDS - MIN_EQUAL
+    """Whether two marks agree in ``MIN_EQUAL`` bits."""
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= BANDS * BAND_VALUES - MIN_EQUAL
 
 
-def leading_pairs(lines: DataFrame) -> DataFrame:
+def leading_pairs(shared: DataFrame) -> DataFrame:
     """Each line with the most frequent line of each of its bands: the one that altered copies most likely stem from."""
-    rows = lines.select("key", "mark", "n", F.explode("bands").alias("band"))
-    lead = F.max(F.struct("n", "key", "mark")).over(Window.partitionBy("band"))
-    near = rows.select("key", "mark", lead.alias("lead")).select("key", "mark", F.col("lead.key").alias("other"), F.col("lead.mark").alias("other_mark"))
-    return near.where((F.col("key") != F.col("other")) & _alike("mark", "other_mark")).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    near = shared.where((F.col("key") != F.col("lead.key")) & _alike("mark", "lead.mark"))
+    return near.select(F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b")).distinct()
 
 
-def remaining_pairs(lines: DataFrame, links: DataFrame) -> DataFrame:
-    """All pairs of lines that share a band and that the links don't connect yet."""
+def remaining_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs of lines that share a band and that the links don't connect yet, but for those already compared."""
     groups = connected_components(links).toDF("key", "component")
-    rows = lines.select("key", "mark", "bands").join(groups, "key", "left")
-    rows = rows.select("key", "mark", F.coalesce("component", "key").alias("group"), F.explode("bands").alias("band"))
-    more = rows.toDF("b", "b_mark", "b_group", "band")
-    both = rows.join(more, "band").where((F.col("group") < F.col("b_group")) & _alike("mark", "b_mark"))
+    rows = shared.join(groups, "key", "left").select("key", "mark", "band", F.col("lead.key").alias("lead"), F.coalesce("component", "key").alias("group"))
+    more = rows.select(F.col("key").alias("b"), F.col("mark").alias("b_mark"), "band", F.col("group").alias("b_group"))
+    both = rows.join(more, "band").where((F.col("group") < F.col("b_group")) & (F.col("key") != F.col("lead")) & (F.col("b") != F.col("lead")) & _alike("mark", "b_mark"))
     return both.select(F.col("key").alias("a"), "b").distinct()
 
 
-def similar_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of ``MIN_PERCENT`` percent or more."""
+def similar_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of keys whose lines in ``(key, line)`` have shingle sets with a Jaccard similarity of ``MIN_PERCENT`` percent or more."""
     pairs = saved(pairs)
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
-    places = lines.join(needed, "key").groupBy(F.col("place.doc_id").alias("id")).agg(F.collect_list(F.struct("place.line_no", "key")).alias("wanted"))
-    texts = docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id"))
-    texts = texts.select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("one"))
-    texts = texts.select("one.key", F.encode(F.btrim(F.get("all", F.col("one.line_no")), F.lit(WHITE)), "UTF-16BE").alias("wide"))
-    sets = texts.select("key", F.array_distinct(shingle_hashes(F.col("wide"), (F.octet_length("wide") / 2).cast("int"))).alias("set"))
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("n"), (F.size("set_a") + F.size("set_b")).alias("total"))
-    return common.where(100 * F.col("n") >= MIN_PERCENT * (F.col("total") - F.col("n"))).select("a", "b")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        needed = F.broadcast(needed)
+    texts = rows.join(needed, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    wide = texts.select("key", F.encode("line", "UTF-16BE").alias("wide"))  # before the joins, or every shingle would encode its line again
+    both = pairs.join(wide.toDF("a", "wide_a"), "a").join(wide.toDF("b", "wide_b"), "b")
+    # Lambda variables hold the lines and the sets: a column would be copied for every shingle, and a set built for every use.
+    lines = F.array(F.struct(F.col("wide_a").alias("a"), F.col("wide_b").alias("b")))
+    sets = F.transform(lines, lambda x: F.struct(*(F.array_distinct(shingle_hashes(x[c])).alias(c) for c in ("a", "b"))))
+    alike = F.exists(sets, lambda x: (100 + MIN_PERCENT) * F.size(F.array_intersect(x["a"], x["b"])) >= MIN_PERCENT * (F.size(x["a"]) + F.size(x["b"])))
+    return both.where(alike).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -101,17 +111,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines without a word, repeat nothing. Documents that keep all lines are
     left out. A repeated row is the same document, not a repeat of it.
     """
-    rows = line_rows(docs)
-    keyed = rows.select("doc_id", "line_no", F.xxhash64("line").alias("key"), F.encode("line", "UTF-16BE").alias("wide"))
-    first = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("n"))
-    lines = saved(first.join(line_sketches(keyed), "key"))
-    links = saved(similar_pairs(docs, lines, leading_pairs(lines)))
-    groups = connected_components(links.union(similar_pairs(docs, lines, remaining_pairs(lines, links))))
+    rows = line_rows(docs).withColumn("key", F.xxhash64("line"))
+    texts = rows.select("key", "line")
+    shared = saved(shared_bands(line_sketches(texts)))
+    links = saved(similar_pairs(texts, leading_pairs(shared)))
+    groups = connected_components(links.union(similar_pairs(texts, remaining_pairs(shared, links))))
+    lines = rows.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
     joined = groups.join(lines.select(F.col("key").alias("id"), "place"), "id")
     heads = joined.groupBy("component").agg(F.min("place").alias("head"))
     moved = groups.join(heads, "component").select(F.col("id").alias("key"), "head")
     heads = lines.join(moved, "key", "left").select("key", F.coalesce("head", "place").alias("head"))
-    places = rows.select("doc_id", "line_no", F.xxhash64("line").alias("key")).join(heads, "key")
+    places = rows.select("doc_id", "line_no", "key").join(heads, "key")
     later = places.where(F.struct("doc_id", "line_no") != F.col("head"))
     return later.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
 
