@@ -20,7 +20,8 @@ from barlens.llm.hashing import pieces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = [chr(i) for i in range(0x3001) if chr(i).isspace()]
-PIECE = 4 << 20  # bytes of text whose distinct parts are encoded together
+PIECE = 4 << 20  # bytes of text whose distinct parts are encoded once
+BATCH = 1 << 14  # parts or tokens that are held as objects or long indexes at once
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -95,20 +96,27 @@ def encode_piece(tokenizer, texts: list[str], offsets: bool) -> list[pa.Array]:
     parts = [cut_words(t) for t in texts]
     index: dict[str, int] = {}
     code = np.array([index.setdefault(x, len(index)) for row in parts for x in row], np.int64)
-    found = (tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast)(list(index), add_special_tokens=False)
-    ids = [e.ids for e in found]
-    size = np.array([len(x) for x in ids], np.int64)
+    encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
+    distinct = list(index)
+    sizes, ids, spans = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros((0, 2), np.int64)]
+    for i in range(0, len(distinct), BATCH):
+        found = encode(distinct[i : i + BATCH], add_special_tokens=False)
+        sizes.append(np.array([len(e) for e in found], np.int64))
+        ids.append(np.fromiter(chain.from_iterable(e.ids for e in found), np.int32))
+        if offsets:
+            spans.append(np.array([s for e in found for s in e.offsets], np.int64).reshape(-1, 2))
+    size = np.concatenate(sizes)
     first = np.cumsum(size) - size
     n = size[code]
     at = np.arange(n.sum()) + np.repeat(first[code] - (np.cumsum(n) - n), n)
     ends = np.concatenate(([0], np.cumsum(n)))[np.cumsum([0, *map(len, parts)])].astype(np.int32)
-    flat = [np.fromiter(chain.from_iterable(ids), np.int32, size.sum())[at]]
+    flat = [np.concatenate(ids)[at]]
     if offsets:
         long = np.array([len(x) for x in index], np.int64)[code]
         text_start = np.repeat(np.cumsum([0, *map(len, texts)])[:-1], [len(p) for p in parts])
         start = np.repeat(np.cumsum(long) - long - text_start, n)
-        spans = np.array([s for e in found for s in e.offsets], np.int64).reshape(-1, 2)[at]
-        flat += [(spans[:, i] + start).astype(np.int32) for i in (0, 1)]
+        span = np.concatenate(spans)[at]
+        flat += [(span[:, i] + start).astype(np.int32) for i in (0, 1)]
     return [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in flat]
 
 
@@ -126,6 +134,7 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     for token, rank in ranks.items():
         table[rank] = token
     shared = tokens.sparkSession.sparkContext.broadcast(table)
+    block = BATCH
 
     def decode(batches):
         size = np.array([len(x) for x in shared.value], np.int64)
@@ -137,9 +146,11 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 ids = part.column("ids").flatten().to_numpy()
                 if len(ids) and (ids.min() < 0 or not size[ids].all()):
                     raise ValueError("an id is not in the vocabulary")
-                long = size[ids]
-                ends = np.concatenate(([0], np.cumsum(long)))
-                text = flat[np.arange(ends[-1]) + np.repeat(first[ids] - ends[:-1], long)]
+                ends = np.concatenate(([0], np.cumsum(size[ids])))
+                text = np.empty(ends[-1], np.uint8)
+                for i in range(0, len(ids), block):
+                    one, start = ids[i : i + block], ends[i : i + block + 1]
+                    text[start[0] : start[-1]] = flat[np.arange(start[0], start[-1]) + np.repeat(first[one] - start[: len(one)], size[one])]
                 places = np.concatenate(([0], np.cumsum(n)))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(n), _binary(ids.astype("<u4").view(np.uint8), places * 4), _binary(text, ends[places]),
