@@ -20,7 +20,7 @@ from barlens.llm.hashing import pieces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = [chr(i) for i in range(0x3001) if chr(i).isspace()]
-PIECE = 4 << 20  # bytes of text whose distinct parts are encoded once
+PIECE = 1 << 20  # bytes of text whose distinct parts are encoded once
 BATCH = 1 << 14  # parts or tokens that are held as objects or long indexes at once
 
 
