@@ -22,7 +22,7 @@ from barlens.llm.host_rules import WHITE
 SHINGLE = 5  # characters
 MIN_PERCENT = 80  # similarity of two lines
 BANDS, BAND_VALUES = 12, 4  # of the MinHash values; 99.8 % of the pairs at the limit share a band, and 99.99 % of those at 90 percent
-MIN_EQUAL = 35  # of the 48 one-bit marks of two lines worth comparing; 99.97 % of the pairs at the limit have as many
+MIN_EQUAL = 30  # of the 48 one-bit marks of two lines worth comparing; pairs at the limit have 43 on average, but short lines vary more
 STRIDE = 4  # shingles hashed in one row
 BROADCAST_PAIRS = 1 << 20  # at 16 bytes each; more pairs are shuffled
 
