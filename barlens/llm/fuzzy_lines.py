@@ -1,31 +1,34 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared as sets of character shingles. The MinHash sketch of each
-distinct line is cut into bands, and lines with a common band are candidates.
-They are first compared with the most frequent line of their band; then all
-lines of a band that this hasn't linked are compared with each other. Similar
+line is cut into bands, and lines with a common band are candidates. They are
+first compared with the most frequent line of their band; then all lines of a
+band that this hasn't linked are compared with each other. Similar
 lines form components by distributed union-find, and the first line of each
-component stays. All steps are SQL functions over DataFrames.
+component stays. The sketches are made from whole Arrow columns; the rest are SQL
+functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barlens.llm.graph import connected_components, saved
+from barlens.llm.hashing import mixed, ngrams, pieces
 from barlens.llm.host_rules import WHITE
 
 SHINGLE = 5  # characters
 MIN_PERCENT = 80  # similarity of two lines
 BANDS, BAND_VALUES = 12, 4  # of the MinHash values; 99.8 % of the pairs at the limit share a band, and 99.99 % of those at 90 percent
 MIN_EQUAL = 30  # of the 48 one-bit marks of two lines worth comparing; pairs at the limit have 43 on average, but short lines vary more
-STRIDE = 4  # shingles hashed in one row
+LINE_BYTES = 1 << 18  # lines hashed at once: their shingles stay in the processor's cache
 BROADCAST_PAIRS = 1 << 20  # at 16 bytes each; more pairs are shuffled
 
+
 def line_rows(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, line)`` of every line with a word, trimmed; numbers start at 0."""
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -38,34 +41,44 @@ def shingle_hashes(wide: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(F.substring(wide, i * 2 + 1, F.lit(2 * SHINGLE))))
 
 
+def packed_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``SHINGLE`` UTF-16 units of each line, and the offset of each line's first; a shorter line is one run."""
+    wide = [x.decode("utf-8", "replace").encode("utf-16-le").ljust(2 * SHINGLE, b"\0") for x in lines.cast(pa.binary()).to_pylist()]
+    first = np.concatenate(([0], np.cumsum([len(x) // 2 for x in wide], dtype=np.int64)))
+    return ngrams(np.frombuffer(b"".join(wide), np.uint16).astype(np.uint64), first, SHINGLE)
+
+
 def line_sketches(rows: DataFrame) -> DataFrame:
-    """``(key, n, mark, bands)``: the MinHash sketch of each distinct line of ``(key, line)`` and its number of rows.
+    """``(key, n, mark, band)``: the bands of the MinHash sketch of each line of ``(key, line)``, one in each row.
 
     Value j is the shingle hash nearest to point j, so one hash serves all
-    values. ``mark`` has one bit of every value. Equal lines are merged before
-    the shuffle; the shingles are aggregated where the lines are.
+    values. ``mark`` has one bit of every value. Equal lines of a piece are
+    merged and counted in ``n``. Lines are sketched where they are read.
     """
-    lines = rows.groupBy("key").agg(F.first("line").alias("line"), F.count("*").alias("n"))
-    wide = lines.select("key", "n", F.encode("line", "UTF-16BE").alias("wide"))
-    last = F.greatest(F.octet_length("wide") - 2 * SHINGLE + 1, F.lit(1))
-    places = wide.select("key", "n", "wide", last.alias("last"), F.explode(F.sequence(F.lit(1), last, F.lit(2 * STRIDE))).alias("at"))
-    starts = [F.least(F.col("at") + 2 * i, F.col("last")) for i in range(STRIDE)]
-    hashes = places.select("key", "n", *(F.xxhash64(F.substring("wide", at, F.lit(2 * SHINGLE))).alias(f"h{i}") for i, at in enumerate(starts)))
     size = BANDS * BAND_VALUES
-    points = [(j * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for j in range(size)]
-    nearest = [F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(point)) for i in range(STRIDE)))).alias(f"v{j}") for j, point in enumerate(points)]
-    values = hashes.groupBy("key").agg(F.first("n").alias("n"), *nearest)
-    mark = reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"v{j}").bitwiseAND(1), j) for j in range(size)))
-    bands = F.array(*(F.xxhash64(F.lit(j), *(f"v{i}" for i in range(j, j + BAND_VALUES))) for j in range(0, size, BAND_VALUES)))
-    return values.select("key", "n", mark.alias("mark"), bands.alias("bands"))
+    points = np.arange(size, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def sketch(batches):
+        for piece in pieces(batches, "line", LINE_BYTES):
+            keys, at, n = np.unique(piece.column("key").to_numpy(), return_index=True, return_counts=True)
+            hashes, first = packed_shingles(piece.column("line").take(pa.array(at)))
+            values = np.stack([np.minimum.reduceat(hashes ^ point, first[:-1]) for point in points])
+            mark = np.bitwise_or.reduce((values & np.uint64(1)) << np.arange(size, dtype=np.uint64)[:, None])
+            band = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(keys), 1)
+            for i in range(BAND_VALUES):
+                band = mixed(band + values[i::BAND_VALUES])
+            columns = (np.tile(keys, BANDS), np.tile(n, BANDS), np.tile(mark, BANDS).view(np.int64), band.ravel().view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", "mark", "band"])
+
+    return rows.mapInArrow(sketch, "key long, n long, mark long, band long")
 
 
 def shared_bands(sketches: DataFrame) -> DataFrame:
     """``(key, mark, band, lead)``: every line in each band that it shares, with the most frequent line of the band."""
-    rows = sketches.select("key", "n", "mark", F.explode("bands").alias("band"))
+    rows = sketches.repartition("band").groupBy("band", "key", "mark").agg(F.sum("n").alias("n"))
     band = Window.partitionBy("band")
     rows = rows.select("key", "mark", "band", F.max(F.struct("n", "key", "mark")).over(band).alias("lead"), F.count("*").over(band).alias("size"))
-    return rows.where("size > 1").drop("size")
+    return rows.where("size > 1").select("key", "mark", "band", F.struct("lead.key", "lead.mark").alias("lead"))
 
 
 def _alike(a: str, b: str) -> Column:
