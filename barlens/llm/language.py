@@ -24,6 +24,7 @@ PROBES = 3
 MIN_SHARE = 1e-5  # of a language's n-grams; bounds the n-grams kept for a language to 1 / MIN_SHARE
 MIN_RELATIVE = 0.25  # of the n-gram's largest share in any language
 WORD = 63  # languages in one filter word
+PIECE_BYTES = 1 << 19  # text handled at once; each letter takes some 100 bytes on the way
 
 
 @dataclass
@@ -73,7 +74,7 @@ def learn_filter(docs: DataFrame) -> LanguageFilter:
     """
 
     def count(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             langs = np.array(piece.column("lang").to_pylist(), object)
             texts = np.array(piece.column("text").to_pylist(), object)
             for lang in sorted(set(langs)):
@@ -109,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
     def judge(batches):
         languages, slots, chance = shared.value
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             codes, first = trigrams([t or "" for t in piece.column("text").to_pylist()])
             at = [probe(codes, i) for i in range(PROBES)]
             n = np.diff(first)
