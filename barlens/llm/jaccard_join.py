@@ -24,6 +24,7 @@ MIN_PERCENT = 80
 TOKEN_BITS = 47
 SIGNATURE = 8  # longs of 64 parity bits
 COMMON_PIECE = 16 << 20
+SET_PIECE = 1 << 20  # text whose sets are built at once; each word takes some 200 bytes on the way
 COMMON_COUNT, COMMON_SHARE = 8, 1 / 512  # a token in that many texts of a piece comes last in every set
 POPULAR = 8  # sets that hold a token which counts as popular
 BLOCK_RATIO = 4  # largest to smallest number of remaining tokens in a block of an index list
@@ -87,14 +88,15 @@ def describe_sets(rows: DataFrame) -> DataFrame:
 
     def heavy(batches):
         for piece in pieces(batches, limit=COMMON_PIECE):
-            keys, n = np.unique(token_sets(piece.column("text"))[0], return_counts=True)
+            sets = [token_sets(part.column("text"))[0] for part in pieces([piece], limit=SET_PIECE)]
+            keys, n = np.unique(np.concatenate(sets), return_counts=True)
             keys = keys[n >= max(COMMON_COUNT, COMMON_SHARE * piece.num_rows)]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["token"])
 
     common = rows.sparkSession.sparkContext.broadcast(key_filter(rows.select("text").mapInArrow(heavy, "token long").distinct()))
 
     def describe(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=SET_PIECE):
             tokens, first = token_sets(piece.column("text"), common.value)
             n = np.diff(first)
             rows = np.flatnonzero(n)
@@ -136,7 +138,7 @@ def similar_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFr
     def gather(batches):
         for batch in batches:
             wanted = in_filter(ids.value, batch.column("doc_id").to_numpy().view(np.uint64))
-            for piece in pieces([batch.filter(pa.array(wanted))]):
+            for piece in pieces([batch.filter(pa.array(wanted))], limit=SET_PIECE):
                 tokens, first = token_sets(piece.column("text"))
                 full = np.flatnonzero(np.diff(first))
                 keys = np.add.reduceat(mixed(mixed(tokens) + np.uint64(1)), first[full]) if len(full) else tokens
