@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from barlens.operators import quality
 from barlens.plans.common import DATE_SQL
 from barlens.schema import BAR_COLUMNS, BAR_SCHEMA
-from barlens.session import new_output_dir
+from barlens.session import new_output_dir, open_writers
 from barlens.sources.tables import read_bars
 
 ALL_COLUMNS_SQL = ", ".join(BAR_COLUMNS)
@@ -62,7 +62,8 @@ def write_quarantine_split(bars: DataFrame, path: str) -> None:
     tagged = quality.classify_bars(bars).withColumn(
         "split", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    tagged.write.mode("overwrite").partitionBy("split").parquet(path)
+    with open_writers(bars.sparkSession, 2):
+        tagged.write.mode("overwrite").partitionBy("split").parquet(path)
 
 
 def _read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
