@@ -130,9 +130,8 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     The kept row has the largest volume, then close, open, high and low,
     with nulls and NaN ranking lowest; the remaining columns break any
     further tie, so the choice is deterministic and the job is idempotent.
-    ``row_number() = 1`` is planned as a per-group limit on each map task
-    before the shuffle and again after it, so a key holding many rows sends
-    one row per task through the shuffle.
+    Bars are dealt by key before they are ranked: Spark would otherwise rank,
+    and so sort, all rows of an input split at once.
     """
     cols = [c for c in BAR_COLUMNS if c in bars.columns]
     order = [
@@ -140,6 +139,6 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
         *[nan_to_null(c).desc_nulls_last() for c in ("close", "open", "high", "low")],
         *[F.col(c).desc_nulls_last() for c in cols],
     ]
-    dated = bars.withColumn("date", trading_date("time")).where(F.col("date").isNotNull())
+    dated = bars.withColumn("date", trading_date("time")).where(F.col("date").isNotNull()).repartition("ticker", "date")
     best = dated.withColumn("_rank", F.row_number().over(Window.partitionBy("ticker", "date").orderBy(*order)))
     return best.where(F.col("_rank") == 1).select(*cols, "date")

@@ -5,6 +5,7 @@ import datetime as dt
 from barlens.operators import quality
 from barlens.schema import BAR_SCHEMA
 from tests.conftest import row_set
+from tests.golden import golden_bars
 
 NAN = float("nan")
 
@@ -66,3 +67,20 @@ def test_quarantine_job_writes_both_tables(spark, sf001, tmp_out):
     bad = read_quarantine(spark, tmp_out + "/split")
     assert clean.count() + bad.count() == bars.count()
     assert "date" in clean.columns and "reason" in bad.columns
+
+
+def test_split_tables_are_written_without_a_sort(spark, tmp_out, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from barlens.plans.quality import write_quarantine_split
+
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), write(self, *a, **k))[1])
+    write_quarantine_split(golden_bars(spark), tmp_out + "/split")
+    assert seen == [2] and spark.conf.get(name) == before
+
+
+def test_deduping_sorts_no_input_split(spark):
+    plan = quality.dedupe_bars(golden_bars(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2]
