@@ -39,10 +39,16 @@ def corrected_bars(records: DataFrame, industries: DataFrame) -> DataFrame:
 
 
 def with_corrections(bars: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The bars, with all rows of a corrected ticker and date replaced by the correction; new ones are added."""
+    """The bars, with all rows of a corrected ticker and date replaced by the correction; new ones are added.
+
+    Only bars of corrected days are compared with the corrections, so that the
+    others aren't shuffled for it.
+    """
     keys = corrections.select(F.col("ticker").alias("_ticker"), F.col("date").alias("_date"))
-    same = F.col("ticker").eqNullSafe(F.col("_ticker")) & (F.col("date") == F.col("_date"))
-    return bars.join(keys, same, "left_anti").unionByName(corrections)
+    days = F.broadcast(keys.select("_date").distinct())  # bounded by the calendar
+    same_day = F.col("date") == F.col("_date")
+    touched = bars.join(days, same_day, "left_semi").join(keys, F.col("ticker").eqNullSafe(F.col("_ticker")) & same_day, "left_anti")
+    return bars.join(days, same_day, "left_anti").unionByName(touched).unionByName(corrections)
 
 
 def refetch_differences(fetched: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlens.operators import backtest, series
+from barlens.operators.maintenance import with_corrections
 from barlens.plans import ingest, maintenance
 from barlens.schema import BAR_COLUMNS, BAR_SCHEMA, INDUSTRY_SCHEMA, LISTING_SCHEMA, QUOTE_SCHEMA
 from barlens.sources.bar_store import BarStore
@@ -139,3 +140,19 @@ def test_raw_files_from_ticker_folders(spark, tmp_out):
         ingest.rebuild_raw_bar_files(spark, f"{tmp_out}/histories", tmp_out, f"{tmp_out}/none")
     assert not os.path.exists(f"{tmp_out}/none")
     assert BAR_COLUMNS == [f.name for f in BAR_SCHEMA]
+
+
+def test_bars_of_other_days_are_not_shuffled_for_corrections(spark):
+    rows = [("A", "2024-01-02"), ("A", "2024-01-03"), ("B", "2024-01-03"), ("B", None)]
+    bars = spark.createDataFrame(rows, "ticker string, day string").selectExpr("ticker", "cast(day as date) AS date", "1 AS n")
+    new = spark.createDataFrame([("A", "2024-01-03"), ("C", "2024-01-05")], "ticker string, day string").selectExpr("ticker", "cast(day as date) AS date", "2 AS n")
+    found = with_corrections(bars, new)
+    assert sorted((r.ticker, str(r.date), r.n) for r in found.collect()) == [
+        ("A", "2024-01-02", 1), ("A", "2024-01-03", 2), ("B", "2024-01-03", 1), ("B", "None", 1), ("C", "2024-01-05", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_candles_sort_no_input_split(spark):
+    bars = spark.createDataFrame([("A", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 10)], "ticker string, time string, open double, high double, low double, close double, volume long")
+    plan = series.day_candles(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2]
