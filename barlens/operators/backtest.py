@@ -29,13 +29,14 @@ def _reducer(columns: list[str]):
 
     def reduce(batches):
         for pdf in batches:
-            found = []
-            for (ticker, year), rows in pdf.groupby(["ticker", "year"], sort=False):
+            keys, found = [], []
+            for key, rows in pdf.groupby(["ticker", "year"], sort=False):
                 values = rows[columns].to_numpy(dtype=float)
                 factor = np.linalg.qr(values, mode="r") if len(values) > len(columns) else values
-                found.append(pd.DataFrame(factor, columns=columns).assign(ticker=ticker, year=year))
+                keys += [key] * len(factor)
+                found.append(factor)
             if found:
-                yield pd.concat(found)
+                yield pd.concat([pd.DataFrame(keys, columns=["ticker", "year"]), pd.DataFrame(np.vstack(found), columns=columns)], axis=1)
 
     return reduce
 
