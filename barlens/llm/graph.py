@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlens.session import shared_dir
+from barlens.session import freed_shuffles, shared_dir
+
+
+SMALL_ROWS = 1 << 20  # of two longs; a table of up to so many is broadcast
+
+
+def few(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast if they are counted and few."""
+    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows as written to the shared checkpoint folder, so that a lost executor costs no recomputation."""
+    """The rows as written to the shared checkpoint folder, so that a lost executor costs no recomputation.
+
+    The shuffles that led to them are deleted.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    with freed_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

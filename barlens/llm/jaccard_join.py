@@ -10,6 +10,9 @@ of one component are never compared with each other again.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,9 +26,11 @@ WORDS = 5
 MIN_PERCENT = 80
 TOKEN_BITS = 47
 SIGNATURE = 8  # longs of 64 parity bits
+LONG_SIGNATURE = 64  # the same for pairs of large sets
 COMMON_PIECE = 16 << 20
 SET_PIECE = 1 << 20  # text whose sets are built at once; each word takes some 200 bytes on the way
 COMMON_COUNT, COMMON_SHARE = 8, 1 / 512  # a token in that many texts of a piece comes last in every set
+TURN_SHARE = 0.5  # of the tokens of all distinct sets
 POPULAR = 8  # sets that hold a token which counts as popular
 BLOCK_RATIO = 4  # largest to smallest number of remaining tokens in a block of an index list
 
@@ -126,12 +131,11 @@ def describe_sets(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(describe, f"{longs}, prefix array<long>")
 
 
-def similar_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of set keys whose tokens have the similarity, by comparing the whole sets.
+def read_sets(rows: DataFrame, first: DataFrame, pairs: DataFrame, signed: bool = False) -> DataFrame:
+    """``(set, n, tokens)`` of the sets in ``pairs`` and some others, read again from the texts.
 
-    ``first`` names one document for each set.
+    ``signed`` gives ``LONG_SIGNATURE`` longs of parity bits in place of the tokens.
     """
-    pairs = saved(pairs.distinct())
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set")
     ids = rows.sparkSession.sparkContext.broadcast(key_filter(first.join(needed, "set").select("doc_id")))
 
@@ -141,17 +145,68 @@ def similar_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFr
             for piece in pieces([batch.filter(pa.array(wanted))], limit=SET_PIECE):
                 tokens, first = token_sets(piece.column("text"))
                 full = np.flatnonzero(np.diff(first))
-                keys = np.add.reduceat(mixed(mixed(tokens) + np.uint64(1)), first[full]) if len(full) else tokens
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first[full], first[-1]).astype(np.int32)), pa.array(tokens.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lists], ["set", "tokens"])
-
-    tokens = rows.mapInArrow(gather, "set long, tokens array<long>")
-    both = pairs.join(_renamed(tokens, "a_", ["set", "tokens"]), F.col("a") == F.col("a_set"))
-    both = both.join(_renamed(tokens, "b_", ["set", "tokens"]), F.col("b") == F.col("b_set"))
-    common = both.select("a", "b", F.size(F.array_intersect("a_tokens", "b_tokens")).alias("n"), (F.size("a_tokens") + F.size("b_tokens")).alias("total"))
+                n = np.diff(first)[full]
+                spread = mixed(tokens)
+                keys = np.add.reduceat(mixed(spread + np.uint64(1)), first[full]) if len(full) else tokens
+                ends = np.append(first[full], first[-1])
+                if signed:
+                    slot = spread % np.uint64(64 * LONG_SIGNATURE)
+                    tokens = np.zeros(len(full) * LONG_SIGNATURE, np.uint64)
+                    at = np.repeat(np.arange(len(full)) * LONG_SIGNATURE, n) + (slot >> np.uint64(6)).astype(np.int64)
+                    np.bitwise_xor.at(tokens, at, np.uint64(1) << (slot & np.uint64(63)))
+                    ends = np.arange(len(full) + 1) * LONG_SIGNATURE
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), lists], ["set", "n", "tokens"])
+
+    return rows.mapInArrow(gather, "set long, n long, tokens array<long>")
+
+
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with size and tokens of both sets."""
+    columns = ["set", "n", "tokens"]
+    both = pairs.join(_renamed(sets, "a_", columns), F.col("a") == F.col("a_set"))
+    return both.join(_renamed(sets, "b_", columns), F.col("b") == F.col("b_set"))
+
+
+def likely_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that long signatures leave possible; the short ones can't tell sets of many tokens apart."""
+    both = with_sets(pairs, read_sets(rows, first, pairs, signed=True))
+    differing = F.zip_with("a_tokens", "b_tokens", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    return both.where((100 + MIN_PERCENT) * bits <= (100 - MIN_PERCENT) * (F.col("a_n") + F.col("b_n"))).select("a", "b").distinct()
+
+
+def compared_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs that are similar by their whole sets, all compared at once."""
+    both = with_sets(pairs, read_sets(rows, first, pairs))
+    common = both.select("a", "b", F.size(F.array_intersect("a_tokens", "b_tokens")).alias("n"), (F.col("a_n") + F.col("b_n")).alias("total"))
     return common.where(100 * F.col("n") >= MIN_PERCENT * (F.col("total") - F.col("n"))).select("a", "b").distinct()
 
 
+def count_turns(first: DataFrame, pairs: DataFrame) -> int:
+    """In how many turns the pairs are compared, so that each carries about ``TURN_SHARE`` of all tokens."""
+    held = first.agg(F.sum("n")).first()[0] or 1
+    carried = pairs.join(first.select(F.col("set").alias("a"), "n"), "a").agg(F.sum("n")).first()[0] or 0
+    return max(1, ceil(carried / (TURN_SHARE * held)))
+
+
+def similar_pairs(rows: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of set keys whose tokens have the similarity, by comparing the whole sets.
+
+    ``first`` names one document for each set and its size. Every pair carries
+    the tokens of one set to the other, so many pairs may take far more space
+    than the documents. Long signatures then rule out most of them, and the
+    rest take turns; the space of a turn is free again before the next.
+    """
+    pairs = saved(pairs.distinct())
+    turns = count_turns(first, pairs)
+    if turns > 1:
+        pairs = saved(likely_pairs(rows, first, pairs))
+        turns = count_turns(first, pairs)
+    parts = [pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(turns)) == turn) for turn in range(turns)]
+    return reduce(DataFrame.union, [saved(compared_pairs(rows, first, part)) for part in parts])
+
+
 def bridging_pairs(sets: DataFrame) -> DataFrame:
     """For each MinHash key one pair of sets from different components (``group``), if its sets belong to several."""
     columns = ["group", "set", "n", *SIGNED]
@@ -260,13 +315,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     described = saved(describe_sets(rows))
     full = described.where("n > 0")
-    first = saved(full.groupBy("set").agg(F.min("doc_id").alias("doc_id")))
-    sets, _ = split_rows(full, "doc_id", first.select("doc_id"))
+    first = saved(full.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
+    sets = saved(split_rows(full, "doc_id", first.select("doc_id"))[0])  # or every later task would run one more Python worker
     links = saved(similar_pairs(rows, first, representative_pairs(sets)))
     for candidates in (bridging_pairs, index_pairs):
         links = saved(links.union(similar_pairs(rows, first, candidates(with_groups(sets, links)))))
     groups = connected_components(links).withColumnRenamed("id", "set")
-    whole = first.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    whole = first.drop("n").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     heads = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     heads = whole.join(heads, "component").select("set", "component_id")
     out = described.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set")).alias("set")).join(heads, "set", "left")

@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlens.llm.graph import connected_components, saved
+from barlens.llm.graph import connected_components, few, saved
 from barlens.llm.hashing import mixed, ngrams, pieces, words
 
 WORDS = 2
 MIN_PERCENT = 80
 BINS, BAND = 96, 4  # two sets at the limit share none of the 24 bands once in 300,000 times
-SMALL_ROWS = 1 << 20  # of two longs; a table of up to so many is broadcast
 GROUP = 500  # texts compared with one other in a task's group
 
 _EMPTY = np.uint64(2**64 - 1)
@@ -88,14 +87,9 @@ def describe_sets(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(describe, "doc_id long, n long, set long, bands array<long>")
 
 
-def _few(rows: DataFrame) -> DataFrame:
-    """The rows, marked for a broadcast if they are counted and few."""
-    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
-
-
 def set_tokens(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(set, tokens)`` of the ``wanted`` sets, read again from the document ``doc_id`` that has each."""
-    texts = docs.join(_few(wanted.select("doc_id", "set")), "doc_id").select("set", "text")
+    texts = docs.join(few(wanted.select("doc_id", "set")), "doc_id").select("set", "text")
 
     def read(batches):
         for piece in pieces(batches):

@@ -59,6 +59,22 @@ def open_writers(spark: SparkSession, number: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of every query inside as soon as it has ended.
+
+    Spark otherwise keeps them until the driver happens to collect its garbage,
+    so a job of many steps holds the shuffles of all of them on disk.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables (``<root>/<name>.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
