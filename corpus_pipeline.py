@@ -13,17 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlens.llm import byte_bpe, decontaminate, fuzzy_lines, jaccard_join, language
+from barlens.llm.graph import few, saved
 from barlens.session import new_output_dir, read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MIN_LANGUAGE_SCORE = 0.25  # share of a text's n-grams that its language must contain
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the ids; texts are not shuffled if these are few."""
+    gone = few(saved(ids.select("doc_id").distinct()))
+    return docs.join(gone, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that fit none of the languages learned from the labelled ones."""
     found = language.identify_languages(docs, language.learn_filter(docs))
     rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, rejected)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +40,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    later = jaccard_join.similar_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    later = jaccard_join.similar_components(docs).where("doc_id <> component_id")
+    return without(docs, later)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontaminate.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, leaks)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
