@@ -3,8 +3,8 @@
 A byte-level vocabulary (A) and a sentencepiece model (B) cover the same bytes,
 so tokens correspond where they end at the same byte. Each task works on Arrow
 arrays: token lists are flattened with the index of their text, running sums of
-the tokens' bytes give each token's end, and a hash join on text and end finds
-the links. Links are counted by text with ``group_by``; Spark merges the counts
+the tokens' bytes give each token's end, and a merge by text and end finds the
+links. Links are counted by text with ``group_by``; Spark merges the counts
 of the corpus. Each chunk of texts then gets the counts of its own pairs only.
 """
 
@@ -77,6 +77,15 @@ def token_ends(lists: pa.ListArray, sizes: np.ndarray, name: str) -> pa.Table:
     return pa.table({"key": text.astype(np.int64) << _END | ends, name: ids.astype(np.int64)})
 
 
+def link_tokens(a: pa.Table, b: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each link, ascending, and its pair of ids (A in the upper half). Both tables are in the order of their keys."""
+    keys, other = (x.column("key").to_numpy() for x in (a, b))
+    low = np.searchsorted(other, keys)
+    n = np.searchsorted(other, keys, "right") - low
+    at = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
+    return np.repeat(keys, n), np.repeat(a.column("a").to_numpy(), n) << 32 | b.column("b").to_numpy()[at]
+
+
 def group_texts(a: pa.Table, b: pa.Table, common: np.ndarray, texts: int, names: pa.Array) -> pa.Array:
     """The groups of each text as ``a1,a2|b1;a3|b2``. ``names`` has every number bare, then after ``,``, ``;`` and ``|``."""
     keys, order, shown = [], [], []
@@ -97,14 +106,14 @@ def group_texts(a: pa.Table, b: pa.Table, common: np.ndarray, texts: int, names:
 def align_piece(a: pa.ListArray, b: pa.ListArray, bytes_a: pa.Array, bytes_b: pa.Array, names: pa.Array) -> list[pa.Array]:
     """``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups``, ``pairs`` and ``counts`` of texts that both tokenizers cover."""
     left, right = (token_ends(x, pc.binary_length(t).to_numpy().astype(np.int64), n) for x, t, n in ((a, bytes_a, "a"), (b, bytes_b, "b")))
-    links = left.join(right, "key", join_type="inner", use_threads=False)
-    common = np.unique(links.column("key").to_numpy())
-    pairs = pa.table({"text": links.column("key").to_numpy() >> _END, "pair": links.column("a").to_numpy() << 32 | links.column("b").to_numpy()})
+    key, linked = link_tokens(left, right)
+    common = key[np.diff(key, prepend=-1) != 0]
+    pairs = pa.table({"text": key >> _END, "pair": linked})
     counted = pairs.group_by(["text", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
     ends = pa.array(np.searchsorted(counted.column("text").to_numpy(), np.arange(len(a) + 1)).astype(np.int32))
     lists = [pa.ListArray.from_arrays(ends, pa.array(counted.column(c).to_numpy())) for c in ("pair", "count_all")]
     sizes = [pc.list_value_length(x).cast(pa.int64()) for x in (a, b)]
-    per_text = [pa.array(np.bincount(x >> _END, minlength=len(a))) for x in (common, links.column("key").to_numpy())]
+    per_text = [pa.array(np.bincount(x >> _END, minlength=len(a))) for x in (common, key)]
     return [*sizes, *per_text, group_texts(left, right, common, len(a), names), *lists]
 
 

@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from barlens.llm import alignment
 
 SCHEMA = "doc_id long, text string, chunk string, `a.b` string"
@@ -63,6 +65,14 @@ def test_links_and_groups(spark, monkeypatch):
     assert {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups) for r in got} == want
 
 
+def test_tokens_without_bytes_are_linked_in_order():
+    a = pa.table({"key": [2, 5, 5, 9, 12], "a": [10, 11, 12, 13, 14]})
+    b = pa.table({"key": [1, 5, 5, 12], "b": [20, 21, 22, 23]})
+    key, pairs = alignment.link_tokens(a, b)
+    assert key.tolist() == [5, 5, 5, 5, 12]
+    assert [(x >> 32, x & (1 << 32) - 1) for x in pairs.tolist()] == [(11, 21), (11, 22), (12, 21), (12, 22), (14, 23)]
+
+
 def test_no_tokens_at_all(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert alignment.weigh_links(alignment.align_texts(none, *FILES)).count() == 0
