@@ -117,6 +117,12 @@ def test_text_scores(docs, none, texts):
     assert ppm.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_text_scores_need_few_shuffles(docs):
+    plan = ppm.score_texts(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
 def test_quality_measures(docs, none, texts):
     for r in host_rules.judge_documents(docs).collect():
         w = (texts[r.doc_id] or "").encode().split()
