@@ -25,6 +25,7 @@ SHINGLE = 5  # characters
 MIN_PERCENT = 80  # similarity of two lines
 BANDS, BAND_VALUES = 12, 4  # of the MinHash values; 99.8 % of the pairs at the limit share a band, and 99.99 % of those at 90 percent
 MIN_EQUAL = 30  # of the 48 one-bit marks of two lines worth comparing; pairs at the limit have 43 on average, but short lines vary more
+LONG, LONG_EQUAL = 64, 35  # lines of so many shingles vary less: one in 2,000 pairs at the limit has fewer equal marks
 LINE_BYTES = 1 << 18  # lines hashed at once: their shingles stay in the processor's cache
 BROADCAST_PAIRS = 1 << 20  # at 16 bytes each; more pairs are shuffled
 
@@ -52,7 +53,7 @@ def line_sketches(rows: DataFrame) -> DataFrame:
     """``(key, n, mark, band)``: the bands of the MinHash sketch of each line of ``(key, line)``, one in each row.
 
     Value j is the shingle hash nearest to point j, so one hash serves all
-    values. ``mark`` has one bit of every value. Equal lines of a piece are
+    values. ``mark`` has one bit of every value, and one more for a ``LONG`` line. Equal lines of a piece are
     merged and counted in ``n``. Lines are sketched where they are read.
     """
     size = BANDS * BAND_VALUES
@@ -64,6 +65,7 @@ def line_sketches(rows: DataFrame) -> DataFrame:
             hashes, first = packed_shingles(piece.column("line").take(pa.array(at)))
             values = np.stack([np.minimum.reduceat(hashes ^ point, first[:-1]) for point in points])
             mark = np.bitwise_or.reduce((values & np.uint64(1)) << np.arange(size, dtype=np.uint64)[:, None])
+            mark |= (np.diff(first) >= LONG).astype(np.uint64) << np.uint64(size)
             band = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(keys), 1)
             for i in range(BAND_VALUES):
                 band = mixed(band + values[i::BAND_VALUES])
@@ -82,8 +84,10 @@ def shared_bands(sketches: DataFrame) -> DataFrame:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether two marks agree in ``MIN_EQUAL`` bits."""
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= BANDS * BAND_VALUES - MIN_EQUAL
+    """Whether two marks agree in ``MIN_EQUAL`` bits, or those of two long lines in ``LONG_EQUAL``."""
+    size = BANDS * BAND_VALUES
+    needed = F.when(F.col(a).bitwiseAND(F.col(b)) >= 1 << size, LONG_EQUAL).otherwise(MIN_EQUAL)
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND((1 << size) - 1)) <= size - needed
 
 
 def leading_pairs(shared: DataFrame) -> DataFrame:
@@ -108,10 +112,9 @@ def similar_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     if pairs.count() <= BROADCAST_PAIRS:
         needed = F.broadcast(needed)
     texts = rows.join(needed, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    wide = texts.select("key", F.encode("line", "UTF-16BE").alias("wide"))  # before the joins, or every shingle would encode its line again
-    both = pairs.join(wide.toDF("a", "wide_a"), "a").join(wide.toDF("b", "wide_b"), "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Lambda variables hold the lines and the sets: a column would be copied for every shingle, and a set built for every use.
-    lines = F.array(F.struct(F.col("wide_a").alias("a"), F.col("wide_b").alias("b")))
+    lines = F.array(F.struct(*(F.encode(f"line_{c}", "UTF-16BE").alias(c) for c in ("a", "b"))))
     sets = F.transform(lines, lambda x: F.struct(*(F.array_distinct(shingle_hashes(x[c])).alias(c) for c in ("a", "b"))))
     alike = F.exists(sets, lambda x: (100 + MIN_PERCENT) * F.size(F.array_intersect(x["a"], x["b"])) >= MIN_PERCENT * (F.size(x["a"]) + F.size(x["b"])))
     return both.where(alike).select("a", "b")

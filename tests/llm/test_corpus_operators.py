@@ -171,6 +171,13 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert {r.doc_id for r in fuzzy_lines.repeated_lines(table).collect()} == expected
 
 
+def test_long_lines_need_more_equal_marks(spark):
+    long, differ = 1 << 48, (1 << 16) - 1  # 32 of 48 marks are equal
+    rows = [(0, differ), (0, long | differ), (long, long | differ), (long, long | 7)]
+    found = spark.createDataFrame(rows, "a long, b long").select(fuzzy_lines._alike("a", "b")).collect()
+    assert [r[0] for r in found] == [True, True, False, True]
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
