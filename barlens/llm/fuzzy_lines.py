@@ -3,7 +3,9 @@
 Lines are compared as sets of character shingles. The MinHash sketch of each
 line is cut into bands, and lines with a common band are candidates. They are
 first compared with the most frequent line of their band; then all lines of a
-band that this hasn't linked are compared with each other. Similar
+band that this hasn't linked are compared with each other. Pairs whose sets
+differ too much in size, or in the parity of their shingles, are ruled out
+before any text is fetched. Similar
 lines form components by distributed union-find, and the first line of each
 component stays. The sketches are made from whole Arrow columns; the rest are SQL
 functions.
@@ -11,6 +13,8 @@ functions.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +30,8 @@ MIN_PERCENT = 80  # similarity of two lines
 BANDS, BAND_VALUES = 12, 4  # of the MinHash values; 99.8 % of the pairs at the limit share a band, and 99.99 % of those at 90 percent
 MIN_EQUAL = 30  # of the 48 one-bit marks of two lines worth comparing; pairs at the limit have 43 on average, but short lines vary more
 LONG, LONG_EQUAL = 64, 35  # lines of so many shingles vary less: one in 2,000 pairs at the limit has fewer equal marks
+SIZE_STEPS = 512  # of the logarithm of a line's number of shingles, for each doubling
+PARITY_WORDS = 8  # of 64 bits; enough to rule out most pairs of lines with up to a thousand shingles
 LINE_BYTES = 1 << 18  # lines hashed at once: their shingles stay in the processor's cache
 BROADCAST_PAIRS = 1 << 20  # at 16 bytes each; more pairs are shuffled
 
@@ -49,11 +55,20 @@ def packed_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ngrams(np.frombuffer(b"".join(wide), np.uint16).astype(np.uint64), first, SHINGLE)
 
 
+def distinct_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each line in order, cut to 49 bits below the line's number, and how many each line has."""
+    lines = np.arange(len(first) - 1, dtype=np.uint64) << np.uint64(49)
+    found = np.sort(np.repeat(lines, np.diff(first)) | hashes >> np.uint64(15))
+    found = found[np.concatenate((np.ones(1, bool), found[1:] != found[:-1]))[: len(found)]]
+    return found, np.bincount((found >> np.uint64(49)).astype(np.int64), minlength=len(lines))
+
+
 def line_sketches(rows: DataFrame) -> DataFrame:
     """``(key, n, mark, band)``: the bands of the MinHash sketch of each line of ``(key, line)``, one in each row.
 
     Value j is the shingle hash nearest to point j, so one hash serves all
-    values. ``mark`` has one bit of every value, and one more for a ``LONG`` line. Equal lines of a piece are
+    values. ``mark`` has one bit of every value, one more for a ``LONG`` line, and
+    above these the logarithm of the number of distinct shingles. Equal lines of a piece are
     merged and counted in ``n``. Lines are sketched where they are read.
     """
     size = BANDS * BAND_VALUES
@@ -66,6 +81,7 @@ def line_sketches(rows: DataFrame) -> DataFrame:
             values = np.stack([np.minimum.reduceat(hashes ^ point, first[:-1]) for point in points])
             mark = np.bitwise_or.reduce((values & np.uint64(1)) << np.arange(size, dtype=np.uint64)[:, None])
             mark |= (np.diff(first) >= LONG).astype(np.uint64) << np.uint64(size)
+            mark |= (np.log2(distinct_shingles(hashes, first)[1]) * SIZE_STEPS).astype(np.uint64) << np.uint64(size + 1)
             band = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(keys), 1)
             for i in range(BAND_VALUES):
                 band = mixed(band + values[i::BAND_VALUES])
@@ -84,10 +100,12 @@ def shared_bands(sketches: DataFrame) -> DataFrame:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether two marks agree in ``MIN_EQUAL`` bits, or those of two long lines in ``LONG_EQUAL``."""
+    """Whether two marks agree in ``MIN_EQUAL`` bits, or those of two long lines in ``LONG_EQUAL``, and the sets' sizes allow the similarity."""
     size = BANDS * BAND_VALUES
-    needed = F.when(F.col(a).bitwiseAND(F.col(b)) >= 1 << size, LONG_EQUAL).otherwise(MIN_EQUAL)
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND((1 << size) - 1)) <= size - needed
+    needed = F.when(F.col(a).bitwiseAND(F.col(b)).bitwiseAND(1 << size) != 0, LONG_EQUAL).otherwise(MIN_EQUAL)
+    steps = F.abs(F.shiftright(a, size + 1) - F.shiftright(b, size + 1))
+    fits = steps <= math.ceil(math.log2(100 / MIN_PERCENT) * SIZE_STEPS)
+    return fits & (F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND((1 << size) - 1)) <= size - needed)
 
 
 def leading_pairs(shared: DataFrame) -> DataFrame:
@@ -105,13 +123,48 @@ def remaining_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
     return both.select(F.col("key").alias("a"), "b").distinct()
 
 
-def similar_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of keys whose lines in ``(key, line)`` have shingle sets with a Jaccard similarity of ``MIN_PERCENT`` percent or more."""
-    pairs = saved(pairs)
+def lines_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``(key, line)`` whose key is in one of the saved pairs."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if pairs.count() <= BROADCAST_PAIRS:
         needed = F.broadcast(needed)
-    texts = rows.join(needed, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    return rows.join(needed, "key", "left_semi")
+
+
+def shingle_parities(rows: DataFrame) -> DataFrame:
+    """``(key, n, w0, w1, ...)`` of each line of ``(key, line)``: its number of distinct shingles, and their parity sketch.
+
+    Every distinct shingle flips one bit of the sketch. Two sketches therefore
+    differ in no more bits than there are shingles in only one of the two sets.
+    """
+    names = [f"w{i}" for i in range(PARITY_WORDS)]
+
+    def sketch(batches):
+        for piece in pieces(batches, "line", LINE_BYTES):
+            keys, at = np.unique(piece.column("key").to_numpy(), return_index=True)
+            found, n = distinct_shingles(*packed_shingles(piece.column("line").take(pa.array(at))))
+            bit = np.uint64(1) << (found & np.uint64(63))
+            word = (found >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+            words = [np.bitwise_xor.reduceat(bit * (word == i), np.cumsum(n) - n).view(np.int64) for i in range(PARITY_WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, n, *words)], ["key", "n", *names])
+
+    found = rows.mapInArrow(sketch, "key long, n long, " + ", ".join(f"{c} long" for c in names))
+    return found.groupBy("key").agg(*(F.max(c).alias(c) for c in ("n", *names)))
+
+
+def possible_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The saved pairs but for those whose parity sketches prove that they are less similar than ``MIN_PERCENT`` percent."""
+    parities = shingle_parities(lines_of(rows, pairs))
+    a, b = (parities.select(F.col("key").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in parities.columns[1:])) for x in ("a", "b"))
+    differ = sum((F.bit_count(F.col(f"a_w{i}").bitwiseXOR(F.col(f"b_w{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    possible = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * (F.col("a_n") + F.col("b_n"))
+    return pairs.join(a, "a").join(b, "b").where(possible).select("a", "b")
+
+
+def similar_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of keys whose lines in ``(key, line)`` have shingle sets with a Jaccard similarity of ``MIN_PERCENT`` percent or more."""
+    pairs = saved(possible_pairs(rows, saved(pairs)))
+    texts = lines_of(rows, pairs).groupBy("key").agg(F.first("line").alias("line"))
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Lambda variables hold the lines and the sets: a column would be copied for every shingle, and a set built for every use.
     lines = F.array(F.struct(*(F.encode(f"line_{c}", "UTF-16BE").alias(c) for c in ("a", "b"))))

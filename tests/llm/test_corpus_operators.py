@@ -178,6 +178,33 @@ def test_long_lines_need_more_equal_marks(spark):
     assert [r[0] for r in found] == [True, True, False, True]
 
 
+def test_lines_of_unlike_size_are_not_compared(spark):
+    text = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz ", k=400))
+    lines = [text, text[:330], text[:250], "abcabc" * 20, "abcabc" * 60]  # the last two have the same three shingles
+    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string")
+    marks = fuzzy_lines.line_sketches(table).select("key", "mark").distinct()
+    pairs = marks.toDF("a", "mark_a").join(marks.toDF("b", "mark_b"), F.col("a") < F.col("b")).where(fuzzy_lines._alike("mark_a", "mark_b"))
+    assert {(r.a, r.b) for r in pairs.collect()} == {(0, 1), (3, 4)}
+
+
+def test_parities_rule_out_only_unlike_lines(spark):
+    rng = random.Random(7)
+    base = rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)
+    lines = ["".join(base)]
+    for edits in range(1, 25):
+        line = base.copy()
+        for i in rng.sample(range(400), edits):
+            line[i] = "#"
+        lines.append("".join(line))
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    alike = {i for i in range(1, 25) if 100 * len(sets[0] & sets[i]) >= fuzzy_lines.MIN_PERCENT * len(sets[0] | sets[i])}
+    rows = spark.createDataFrame(list(enumerate(lines)), "key long, line string")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 25)], "a long, b long")
+    left = {r.b for r in fuzzy_lines.possible_pairs(rows, pairs).collect()}
+    assert alike <= left and len(left - alike) < 8
+    assert {r.b for r in fuzzy_lines.similar_pairs(rows, pairs).collect()} == alike
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
