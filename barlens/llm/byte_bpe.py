@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barlens.llm.hashing import pieces
 
@@ -22,6 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE = [chr(i) for i in range(0x3001) if chr(i).isspace()]
 PIECE = 1 << 20  # bytes of text whose distinct parts are encoded once
 BATCH = 1 << 14  # parts or tokens that are held as objects or long indexes at once
+DECODED = "n_tokens long, packed binary, bytes binary"
+
+Steps = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,15 +57,9 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     return out
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = True) -> DataFrame:
-    """``(doc_id, ids, starts, ends)`` of every row, for its whole text.
-
-    ``starts`` and ``ends`` are character positions; tokens that share a
-    character have the same or overlapping spans. They are left out where
-    ``offsets`` is false. A null or empty text has no tokens. Strings of
-    special tokens are encoded as ordinary text.
-    """
-    table = docs.sparkSession.sparkContext.broadcast(build_tokenizer(ranks).to_str())
+def _encoder(spark: SparkSession, ranks: dict[bytes, int], offsets: bool) -> Steps:
+    """The step from batches of ``(doc_id, text)`` to batches of ids."""
+    table = spark.sparkContext.broadcast(build_tokenizer(ranks).to_str())
 
     def encode(batches):
         import os
@@ -74,9 +72,20 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = True)
             columns = [piece.column("doc_id"), *encode_piece(tokenizer, [t or "" for t in piece.column("text").to_pylist()], offsets)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts", "ends"][: len(columns)])
 
+    return encode
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = True) -> DataFrame:
+    """``(doc_id, ids, starts, ends)`` of every row, for its whole text.
+
+    ``starts`` and ``ends`` are character positions; tokens that share a
+    character have the same or overlapping spans. They are left out where
+    ``offsets`` is false. A null or empty text has no tokens. Strings of
+    special tokens are encoded as ordinary text.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    return docs.select("doc_id", "text").mapInArrow(_encoder(docs.sparkSession, ranks, offsets), schema)
 
 
 def cut_words(text: str) -> list[str]:
@@ -120,20 +129,13 @@ def encode_piece(tokenizer, texts: list[str], offsets: bool) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in flat]
 
 
-def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``(doc_id, n_tokens, packed, bytes)`` of every row of ``ids``.
-
-    ``packed`` holds the ids as little-endian unsigned 32-bit integers, the
-    form in which training shards store them. ``bytes`` is the decoded text:
-    it is joined over all tokens, so characters that were split between tokens
-    are whole again. Null ids count as none; an id outside the vocabulary is
-    an error.
-    """
+def _decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Steps:
+    """The step from batches of ids to batches of packed ids and decoded bytes."""
     longest = max(ranks.values(), default=-1) + 1
     table = [b""] * longest
     for token, rank in ranks.items():
         table[rank] = token
-    shared = tokens.sparkSession.sparkContext.broadcast(table)
+    shared = spark.sparkContext.broadcast(table)
     block = BATCH
 
     def decode(batches):
@@ -156,8 +158,30 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     part.column("doc_id"), pa.array(n), _binary(ids.astype("<u4").view(np.uint8), places * 4), _binary(text, ends[places]),
                 ], ["doc_id", "n_tokens", "packed", "bytes"])
 
+    return decode
+
+
+def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``(doc_id, n_tokens, packed, bytes)`` of every row of ``ids``.
+
+    ``packed`` holds the ids as little-endian unsigned 32-bit integers, the
+    form in which training shards store them. ``bytes`` is the decoded text:
+    it is joined over all tokens, so characters that were split between tokens
+    are whole again. Null ids count as none; an id outside the vocabulary is
+    an error.
+    """
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, n_tokens long, packed binary, bytes binary")
+    return tokens.select("doc_id", "ids").mapInArrow(_decoder(tokens.sparkSession, ranks), f"doc_id {kind}, {DECODED}")
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """What ``decode_ids`` returns for the ids of ``encode_texts``, with both steps in one Python worker.
+
+    Apart, they need two workers for each core at the same time.
+    """
+    encode, decode = _encoder(docs.sparkSession, ranks, False), _decoder(docs.sparkSession, ranks)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decode(encode(batches)), f"doc_id {kind}, {DECODED}")
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

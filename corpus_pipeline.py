@@ -53,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packed token ids of every document, with a digest of the text that they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks, offsets=False), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "n_tokens", F.col("packed").alias("token_ids"), F.sha2("bytes", 256).alias("text_sha256"))
 
 

@@ -223,6 +223,10 @@ def test_byte_level_bpe_round_trip(docs, none, texts):
         assert not text or (r.starts[0] == 0 and r.ends[-1] == len(text))
     assert {r.doc_id: r.bytes.decode() for r in byte_bpe.decode_ids(tokens, ranks).collect()} == {i: t or "" for i, t in texts.items()}
     assert byte_bpe.encode_texts(none, ranks).count() == 0
+    both = byte_bpe.encode_and_decode(docs, ranks)
+    assert sorted(both.collect()) == sorted(byte_bpe.decode_ids(tokens, ranks).collect())
+    workers = [x._jdf.queryExecution().executedPlan().toString().count("MapInArrow") for x in (both, byte_bpe.decode_ids(tokens, ranks))]
+    assert 0 < 2 * workers[0] == workers[1]
 
 
 def test_languages(spark, none):
