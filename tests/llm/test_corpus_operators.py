@@ -225,7 +225,7 @@ def test_byte_level_bpe_round_trip(docs, none, texts):
     assert byte_bpe.encode_texts(none, ranks).count() == 0
     both = byte_bpe.encode_and_decode(docs, ranks)
     assert sorted(both.collect()) == sorted(byte_bpe.decode_ids(tokens, ranks).collect())
-    workers = [x._jdf.queryExecution().executedPlan().toString().count("MapInArrow") for x in (both, byte_bpe.decode_ids(tokens, ranks))]
+    workers = [x._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") for x in (both, byte_bpe.decode_ids(tokens, ranks))]
     assert 0 < 2 * workers[0] == workers[1]
 
 
